@@ -57,12 +57,12 @@ def with_parsed_times(normalized: DataFrame) -> DataFrame:
             .withColumn(OK, F.col("__pickup").isNotNull() & F.col("__dropoff").isNotNull()))
 
 
-def typed_rows(parsed: DataFrame) -> DataFrame:
+def typed_rows(parsed: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Rows whose times parse, with the times typed; every other value unchanged."""
     return (parsed.where(F.col(OK))
             .withColumn("pickup_datetime", F.col("__pickup"))
             .withColumn("dropoff_datetime", F.col("__dropoff"))
-            .select(*schemas.GREEN_COLUMNS))
+            .select(*schemas.GREEN_COLUMNS, *(carry or [])))
 
 
 def quarantined_rows(parsed: DataFrame) -> DataFrame:
@@ -183,12 +183,14 @@ def location_dimension_from_values(values: DataFrame, gazetteer: DataFrame) -> D
 
 
 def clean_green(spark: SparkSession, raw: DataFrame, gazetteer: DataFrame,
-                coordinates: bool = True, work_dir: str | None = None) -> GreenClean:
+                coordinates: bool = True, work_dir: str | None = None,
+                carry: list[str] | None = None) -> GreenClean:
     """The canonical cleaning recipe over raw green trips (see module docstring).
 
     ``coordinates=False`` leaves out the four coordinate columns (the staged
     load adds them later from the location cache).  ``work_dir`` stores the
-    small fitted tables; without it they are checkpointed.
+    small fitted tables; without it they are checkpointed.  ``carry`` names
+    extra input columns passed through unchanged after the trip columns.
     """
     normalized = normalize_green(raw)
 
@@ -202,7 +204,7 @@ def clean_green(spark: SparkSession, raw: DataFrame, gazetteer: DataFrame,
     dictionary = encoding.label_dictionary(coded)
     lookup = encoding.append_lookup(dictionary, encoding.lookup_rows(spark, IMPUTATION_LOG_ROWS))
 
-    typed = typed_rows(with_parsed_times(normalized))
+    typed = typed_rows(with_parsed_times(normalized), carry)
     ruled = apply_row_rules(typed)
     stats = cleaning.fit_statistics(ruled, clean_statistics_exprs())
     df = apply_statistics(ruled, stats)
@@ -218,7 +220,7 @@ def clean_green(spark: SparkSession, raw: DataFrame, gazetteer: DataFrame,
     df = add_trip_features(df)
     cols = schemas.GREEN_CLEAN_COLUMNS if coordinates else [
         c for c in schemas.GREEN_CLEAN_COLUMNS if c not in schemas.COORDINATE_COLUMNS]
-    return GreenClean(df.select(*cols), lookup, dim)
+    return GreenClean(df.select(*cols, *(carry or [])), lookup, dim)
 
 
 # ---------------------------------------------------------------- stored jobs
@@ -303,6 +305,76 @@ def standardized_features(extended: DataFrame) -> DataFrame:
     return cleaning.standardize(extended.select(*STANDARDIZED), STANDARDIZED)
 
 
+# ---------------------------------------------------------------- audit
+
+def clean_audit(spark: SparkSession, raw: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Per raw column: nulls before and after cleaning and how many values changed.
+
+    Each trip is paired with its own clean row by carrying the raw values
+    through the pipeline (there is no trip key to join on).  Times are
+    compared after parsing; coded columns change type, so their change count is null.
+    """
+    carried = [f"__raw_{c}" for c in schemas.GREEN_COLUMNS]
+    normalized = normalize_green(raw)
+    with_raw = normalized.withColumns({f"__raw_{c}": F.col(c) for c in schemas.GREEN_COLUMNS})
+    paired = clean_green(spark, with_raw, gazetteer, carry=carried).trips
+    aggs = []
+    for i, c in enumerate(schemas.GREEN_COLUMNS):
+        before = F.col(f"__raw_{c}")
+        if c in schemas.GREEN_TIMES:
+            before_cmp = tf.parse_time(before)
+        else:
+            before_cmp = before
+        aggs += [F.count_if(before.isNull()).alias(f"b{i}"), F.count_if(F.col(c).isNull()).alias(f"a{i}")]
+        if c in schemas.GREEN_CODED:
+            aggs.append(F.lit(None).cast("long").alias(f"c{i}"))
+        else:
+            aggs.append(F.count_if(~before_cmp.eqNullSafe(F.col(c))).alias(f"c{i}"))
+    row = paired.agg(*aggs)
+    entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"b{i}").cast("long").alias("nulls_before"),
+                        F.col(f"a{i}").cast("long").alias("nulls_after"),
+                        F.col(f"c{i}").cast("long").alias("changed"))
+               for i, c in enumerate(schemas.GREEN_COLUMNS)]
+    return row.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+
+
+# ---------------------------------------------------------------- jobs (spark, data_dir)
+
+def green_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed trips written as Parquet (replacing earlier output), quarantine beside them."""
+    out = f"{dataset_store(spark, data_dir)}/green_ingest"
+    typed, _quarantine = ingest_green(spark, TripTables(spark, data_dir).green_raw(), out)
+    return typed
+
+
+def green_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return green_clean_stored(spark, data_dir).trips
+
+
+def green_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return green_clean_stored(spark, data_dir).lookup
+
+
+def green_location_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    return green_location_dimension_stored(spark, data_dir)
+
+
+def green_clean_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaning audit, stored beside the clean table."""
+    tables = TripTables(spark, data_dir)
+    audit = clean_audit(spark, tables.green_raw(), tables.gazetteer())
+    return sinks.materialize(spark, audit, f"{dataset_store(spark, data_dir)}/green_clean_audit")
+
+
+def green_clean_extended(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = TripTables(spark, data_dir)
+    return clean_green_extended(spark, tables.green_raw(), tables.gazetteer())
+
+
+def green_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
+    return standardized_features(green_clean_extended(spark, data_dir))
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB SQL over the raw tables (registered as views under their names) that
 # states what the cleaning returns, written independently of the DataFrame
