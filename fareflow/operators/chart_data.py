@@ -55,9 +55,9 @@ def density_curve(df: DataFrame, col: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density on ``points`` evenly spaced x values, Scott-style bandwidth.
 
     h = s * n^(-1/5) with s the sample deviation; x runs from min - 3h to
-    max + 3h.  Values are first reduced to ``(value, weight)`` pairs, then all
-    ``points`` sums are evaluated in one aggregate, so no value-by-point table
-    is ever built.  No rows when n < 2 or s = 0.
+    max + 3h.  Values are first reduced to ``(value, weight)`` pairs (a
+    partial aggregate), so the kernel is evaluated once per distinct value and
+    grid point.  No rows when n < 2 or s = 0.
     """
     x = F.col(col)
     st = fit_statistics(df, {"n": F.count(x), "s": F.stddev_samp(x), "lo": F.min(x), "hi": F.max(x)})
@@ -66,16 +66,19 @@ def density_curve(df: DataFrame, col: str, points: int = 200) -> DataFrame:
         return df.sparkSession.createDataFrame([], "point int, x double, density double")
     h = s * n ** (-0.2)
     start, stop = st["lo"] - 3 * h, st["hi"] + 3 * h
-    grid = [start + i * (stop - start) / (points - 1) for i in range(points)]
-    weights = df.where(x.isNotNull()).groupBy(x.alias("__v")).agg(F.count(F.lit(1)).alias("__w"))
+    weights = df.where(x.isNotNull()).groupBy(x.cast("double").alias("__v")) \
+        .agg(F.count(F.lit(1)).alias("__w"))
     norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
-    sums = weights.agg(*[
-        F.sum(F.col("__w") * F.exp(-F.pow((F.lit(g) - F.col("__v")) / F.lit(h), 2) / 2)).alias(f"d{i}")
-        for i, g in enumerate(grid)
-    ])
-    entries = [F.struct(F.lit(i).alias("point"), F.lit(g).alias("x"),
-                        (F.col(f"d{i}") * F.lit(norm)).alias("density")) for i, g in enumerate(grid)]
-    return sums.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    step = (stop - start) / (points - 1)
+    # Each distinct value contributes to every grid point: a fixed number of
+    # generated rows per value, summed per point with partial aggregation.
+    spread = weights.select("__w", "__v", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+    gx = F.lit(start) + F.col("point") * F.lit(step)
+    contrib = F.col("__w") * F.exp(-F.pow((gx - F.col("__v")) / F.lit(h), 2) / 2)
+    sums = spread.groupBy("point").agg(F.sum(contrib).alias("__s"))
+    return sums.select(F.col("point").cast("int").alias("point"),
+                       (F.lit(start) + F.col("point") * F.lit(step)).alias("x"),
+                       (F.col("__s") * F.lit(norm)).alias("density"))
 
 
 def box_summary(df: DataFrame, cols: list[str], approx: bool = False,

@@ -53,14 +53,20 @@ def value_pairs(df: DataFrame, cols: list[str], keep_nulls: bool = False) -> Dat
 
 
 def distinct_counts(df: DataFrame, cols: list[str] | None = None, approx: bool = False,
-                    rsd: float = 0.01) -> DataFrame:
-    """Distinct non-null values per column (exact, or HyperLogLog++ with ``approx``)."""
+                    lg_k: int = 14) -> DataFrame:
+    """Distinct non-null values per column.
+
+    Exact: ``(column, value)`` pairs de-duplicated map-side, then counted.
+    ``approx``: one HyperLogLog sketch per column (``hll_sketch_agg``, relative
+    error about 1.04 / sqrt(2^lg_k), exact while a column has few values), so
+    memory stays fixed however many distinct values there are.
+    """
     cols = cols or df.columns
     if approx:
-        row = df.agg(*[F.approx_count_distinct(_as_value_text(df, c), rsd).alias(f"__d{i}")
-                       for i, c in enumerate(cols)])
+        row = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(_as_value_text(df, c), lg_k))
+                       .alias(f"__d{i}") for i, c in enumerate(cols)])
         entries = [F.struct(F.lit(c).alias("column_name"),
-                            F.col(f"__d{i}").cast("double").alias("distinct_estimate"))
+                            F.coalesce(F.col(f"__d{i}"), F.lit(0)).cast("double").alias("distinct_estimate"))
                    for i, c in enumerate(cols)]
         return _unpivot_struct(row, entries)
     seen = value_pairs(df, cols).distinct()
@@ -171,29 +177,74 @@ def quantiles(df: DataFrame, cols: list[str], probs: list[float] | None = None,
     return _unpivot_struct(row, entries).where(F.col("value").isNotNull())
 
 
+def _keyed_long(df: DataFrame, entries: list[Column]) -> DataFrame:
+    """One row per (input row, entry): ``k`` is the entry's position, then its fields.
+
+    Integer keys keep the generated rows narrow; names are attached to the
+    small aggregated result afterwards.
+    """
+    return df.select(F.posexplode(F.array(*entries)).alias("k", "e")).select("k", "e.*")
+
+
 def skewness(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Bias-corrected skewness over all values and over positive values only."""
-    aggs = []
-    for i, c in enumerate(cols):
-        aggs.append(corrected_skewness(c).alias(f"__a{i}"))
-        aggs.append(corrected_skewness(F.when(F.col(c) > 0, F.col(c))).alias(f"__p{i}"))
-    row = df.agg(*aggs)
-    entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"__a{i}").alias("skewness"),
-                        F.col(f"__p{i}").alias("positive_skewness")) for i, c in enumerate(cols)]
-    return _unpivot_struct(row, entries)
+    """Bias-corrected skewness over all values and over positive values only.
+
+    The columns are unpivoted into ``(k, value)`` rows (k = column and subset)
+    and grouped, so the plan holds three aggregate functions whatever the
+    column count.
+    """
+    entries = []
+    for c in cols:
+        x = F.col(c).cast("double")
+        entries.append(F.struct(x.alias("v")))
+        entries.append(F.struct(F.when(x > 0, x).alias("v")))
+    stats = (_keyed_long(df, entries).where(F.col("v").isNotNull())
+             .groupBy("k").agg(corrected_skewness("v").alias("g")))
+    spark = df.sparkSession
+    keys = spark.createDataFrame([(i, 2 * i, 2 * i + 1, c) for i, c in enumerate(cols)],
+                                 "i int, ka int, kp int, column_name string")
+    all_ = stats.select(F.col("k").alias("ka"), F.col("g").alias("skewness"))
+    pos = stats.select(F.col("k").alias("kp"), F.col("g").alias("positive_skewness"))
+    return (keys.join(F.broadcast(all_), "ka", "left").join(F.broadcast(pos), "kp", "left")
+            .orderBy("i").select("column_name", "skewness", "positive_skewness"))
 
 
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Pearson r for every ordered pair (both orders and the diagonal), one pass."""
+    """Pearson r for every ordered pair (both orders and the diagonal).
+
+    Each row is unpivoted into one ``(pair, x, y)`` row per unordered pair with
+    both values present, then grouped by pair into six plain sums: a handful of
+    aggregate functions in the plan however many columns, and partial
+    aggregation keeps the shuffle to one small row per pair and task.  A
+    column that is constant over a pair's rows gives null.
+    """
     pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    row = df.agg(*[pearson(cols[i], cols[j]).alias(f"__r{i}_{j}") for i, j in pairs])
-    entries = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            lo, hi = min(i, j), max(i, j)
-            entries.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
-                                    F.col(f"__r{lo}_{hi}").alias("r")))
-    return _unpivot_struct(row, entries)
+    # Shift every column by its mean first: Pearson r does not change, and the
+    # sums of squares below then stay accurate on large inputs.
+    means = df.agg(*[F.avg(F.col(c)).alias(c) for c in cols]).first().asDict()
+    # The shift is its own projection: inside the generator's array it would
+    # push the stage out of whole-stage codegen.
+    centred = df.select(*[(F.col(c).cast("double") - F.lit(means[c] or 0.0)).alias(f"c{i}")
+                          for i, c in enumerate(cols)])
+    long = _keyed_long(centred, [F.struct(F.col(f"c{i}").alias("x"), F.col(f"c{j}").alias("y"))
+                                 for i, j in pairs])
+    x, y = F.col("x"), F.col("y")
+    sums = (long.where(x.isNotNull() & y.isNotNull())
+            .groupBy("k").agg(F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
+                              F.sum(x * y).alias("sxy"), F.sum(x * x).alias("sxx"),
+                              F.sum(y * y).alias("syy")))
+    n = F.col("n").cast("double")
+    cxy = F.col("sxy") - F.col("sx") * F.col("sy") / n
+    cxx = F.col("sxx") - F.col("sx") * F.col("sx") / n
+    cyy = F.col("syy") - F.col("sy") * F.col("sy") / n
+    r = sums.select("k", F.when((n >= 2) & (cxx > 0) & (cyy > 0),
+                                F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cxy / F.sqrt(cxx * cyy))))
+                    .alias("r"))
+    index = {p: k for k, p in enumerate(pairs)}
+    grid = df.sparkSession.createDataFrame(
+        [(a, b, index[(min(i, j), max(i, j))]) for i, a in enumerate(cols) for j, b in enumerate(cols)],
+        "column_a string, column_b string, k int")
+    return grid.join(F.broadcast(r), "k", "left").select("column_a", "column_b", "r")
 
 
 def contingency_table(df: DataFrame, a: str, b: str, max_levels: int = 10_000) -> DataFrame:

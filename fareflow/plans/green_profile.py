@@ -78,7 +78,7 @@ def trip_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.distinct_counts(raw_green(spark, data_dir), approx=True, rsd=0.01)
+    return profiling.distinct_counts(raw_green(spark, data_dir), approx=True, lg_k=14)
 
 
 def trip_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
