@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.operators import chart_data
+from fareflow.plans.green import GREEN_CLEAN_CTES
 from fareflow.plans.staged import staged_trips
 from fareflow.session import dataset_store
 from fareflow.sources import sinks
@@ -80,3 +81,32 @@ def dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(name).alias("table_name"), "rows", F.lit(f"{out}/{name}").alias("path"))
         summary = row if summary is None else summary.unionByName(row)
     return summary
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables for the dashboard tables.  The charted
+# columns of the staged trips equal those of the clean trips, so the
+# statements build on the cleaning statement.
+
+_W = "WITH " + GREEN_CLEAN_CTES + ", "
+
+TRIP_HISTOGRAMS_SQL = _W + """
+v AS (SELECT 'fare_amount' AS column_name, fare_amount AS x FROM clean
+      UNION ALL SELECT 'trip_distance', trip_distance FROM clean
+      UNION ALL SELECT 'passenger_count', passenger_count FROM clean),
+s AS (SELECT column_name, min(x) AS lo, (max(x) - min(x)) / 10 AS w FROM v WHERE x IS NOT NULL GROUP BY 1),
+b AS (SELECT v.column_name, s.lo, s.w,
+             CASE WHEN s.w = 0 THEN 0 ELSE least(CAST(floor((v.x - s.lo) / s.w) AS INTEGER), 9) END AS bin
+      FROM v JOIN s ON s.column_name = v.column_name WHERE v.x IS NOT NULL)
+SELECT column_name, CAST(bin AS INTEGER) AS bin, lo + bin * w AS lower, lo + bin * w + w AS upper,
+       count(*) AS trips FROM b GROUP BY column_name, bin, lo, w"""
+DISTANCE_FARE_SCATTER_SQL = _W + """
+p AS (SELECT 'distance_fare' AS plot, trip_distance AS x, fare_amount AS y FROM clean
+      UNION ALL SELECT 'total_tip', total_amount, tip_amount FROM clean)
+SELECT plot, x, y, count(*) AS trips FROM p WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY ALL"""
+PICKUPS_PER_HOUR_SQL = _W + """p AS (SELECT 1)
+SELECT CAST(hour(pickup_datetime) AS INTEGER) AS pickup_hour, count(*) AS trips FROM clean GROUP BY 1"""
+PAYMENT_CODE_DISTRIBUTION_SQL = _W + """p AS (SELECT 1)
+SELECT payment_type, count(*) AS trips FROM clean GROUP BY 1"""
+FARE_BY_PAYMENT_CODE_SQL = _W + """p AS (SELECT 1)
+SELECT payment_type, avg(fare_amount) AS average_fare_amount FROM clean GROUP BY 1"""

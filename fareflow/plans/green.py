@@ -202,6 +202,8 @@ def clean_green(spark: SparkSession, raw: DataFrame, gazetteer: DataFrame,
         values = values.checkpoint()
     coded = values.where(F.col("feature_name") != "location")
     dictionary = encoding.label_dictionary(coded)
+    if work_dir:
+        dictionary = sinks.materialize(spark, dictionary, f"{work_dir}/_dictionary")
     lookup = encoding.append_lookup(dictionary, encoding.lookup_rows(spark, IMPUTATION_LOG_ROWS))
 
     typed = typed_rows(with_parsed_times(normalized), carry)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fareflow import schemas
 from fareflow.functions.time import parse_time
 from fareflow.operators import chart_data, locations, profiling, relational
-from fareflow.plans.green import green_location_dimension_stored, normalize_green
+from fareflow.plans.green import GREEN_CLEAN_CTES, green_location_dimension_stored, normalize_green
 from fareflow.session import dataset_store
 from fareflow.sources import sinks
 from fareflow.sources.readers import TripTables
@@ -209,3 +209,151 @@ def green_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     report = size.unionByName(surplus).unionByName(nulls).unionByName(distinct).unionByName(rules)
     return sinks.materialize(spark, report.select("check", "subject", F.col("value").cast("long")),
                              f"{dataset_store(spark, data_dir)}/green_quality_report")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables stating what each profile returns,
+# written independently of the DataFrame code above; tests compare the two.
+
+_RAW_NAMES = {"pickup_datetime": "lpep_pickup_datetime", "dropoff_datetime": "lpep_dropoff_datetime",
+              "store_and_fwd": "store_and_fwd_flag"}
+_RAW = "raw AS (SELECT " + ", ".join(
+    f"{_RAW_NAMES.get(c, c)} AS {c}" for c in schemas.GREEN_COLUMNS) + " FROM green_trip_records)"
+
+
+def _types(c: str) -> str:
+    return "double" if c in schemas.GREEN_DOUBLES else "string"
+
+
+def _union(parts: list[str]) -> str:
+    return "\nUNION ALL ".join(parts)
+
+
+TABLE_OVERVIEW_SQL = f"WITH {_RAW} " + _union([
+    f"SELECT '{c}' AS column_name, '{_types(c)}' AS data_type, count({c}) AS non_null, "
+    f"count(*) AS row_count FROM raw" for c in schemas.GREEN_COLUMNS])
+
+_DISTINCT_EXPR = {c: (f"({c} + 0.0)" if c in schemas.GREEN_DOUBLES else c) for c in schemas.GREEN_COLUMNS}
+
+DISTINCT_COUNTS_SQL = f"WITH {_RAW} " + _union([
+    f"SELECT '{c}' AS column_name, count(DISTINCT {_DISTINCT_EXPR[c]}) AS distinct_values FROM raw"
+    for c in schemas.GREEN_COLUMNS])
+
+KEY_CANDIDATES_SQL = f"WITH {_RAW} " + _union([
+    f"SELECT '{c}' AS column_name, count(*) - count(DISTINCT {_DISTINCT_EXPR[c]}) AS surplus FROM raw"
+    for c in schemas.GREEN_COLUMNS])
+
+NUMERIC_SUMMARY_SQL = f"WITH {_RAW} " + _union([
+    f"SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS stddev, "
+    f"min({c}) AS min, quantile_cont({c}, 0.25) AS q25, quantile_cont({c}, 0.5) AS q50, "
+    f"quantile_cont({c}, 0.75) AS q75, max({c}) AS max FROM raw" for c in schemas.GREEN_DOUBLES])
+
+NULL_PERCENTAGES_SQL = f"WITH {_RAW}, p AS (" + _union([
+    f"SELECT '{c}' AS column_name, 100.0 * count(*) FILTER (WHERE {c} IS NULL) / count(*) AS null_percent "
+    f"FROM raw" for c in schemas.GREEN_COLUMNS]) + ") SELECT * FROM p WHERE null_percent > 0"
+
+_VALUE_TEXT = {c: c for c in schemas.GREEN_TEXT}
+_VALUE_TEXT["passenger_count"] = ("CASE WHEN passenger_count = floor(passenger_count) "
+                                  "THEN CAST(CAST(passenger_count AS BIGINT) AS VARCHAR) "
+                                  "ELSE CAST(passenger_count AS VARCHAR) END")
+VALUE_COUNTS_SQL = f"WITH {_RAW} " + _union([
+    f"SELECT '{c}' AS column_name, {e} AS value, count(*) AS trips FROM raw WHERE {c} IS NOT NULL "
+    f"GROUP BY {e}" for c, e in _VALUE_TEXT.items()])
+
+QUANTILE_PROBS = [0.0, 0.05, 0.25, 0.5, 0.75, 0.85, 0.95, 0.99, 1.0]
+QUANTILES_SQL = f"WITH {_RAW}, q AS (" + _union([
+    f"SELECT '{c}' AS column_name, CAST({p} AS DOUBLE) AS quantile, quantile_cont({c}, {p}) AS value FROM raw"
+    for c in schemas.GREEN_DOUBLES for p in QUANTILE_PROBS]) + ") SELECT * FROM q WHERE value IS NOT NULL"
+
+
+def _skew(expr: str) -> str:
+    return (f"CASE WHEN count({expr}) < 3 THEN NULL WHEN stddev_pop({expr}) = 0 THEN 0.0 "
+            f"ELSE skewness({expr}) END")
+
+
+SKEWNESS_SQL = f"WITH {_RAW} " + _union([
+    f"SELECT '{c}' AS column_name, {_skew(c)} AS skewness, "
+    f"{_skew(f'CASE WHEN {c} > 0 THEN {c} END')} AS positive_skewness FROM raw"
+    for c in schemas.GREEN_DOUBLES])
+
+CORRELATION_MATRIX_SQL = f"WITH {_RAW} " + _union([
+    f"SELECT '{a}' AS column_a, '{b}' AS column_b, "
+    f"CASE WHEN count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) < 2 "
+    f"OR isnan(corr({a}, {b})) THEN NULL ELSE corr({a}, {b}) END AS r FROM raw"
+    for a in schemas.GREEN_DOUBLES for b in schemas.GREEN_DOUBLES])
+
+CONTINGENCY_TABLE_SQL = f"""WITH {_RAW},
+s AS (SELECT DISTINCT store_and_fwd FROM raw WHERE store_and_fwd IS NOT NULL),
+t AS (SELECT DISTINCT trip_type FROM raw WHERE trip_type IS NOT NULL),
+n AS (SELECT store_and_fwd, trip_type, count(*) AS trips FROM raw
+      WHERE store_and_fwd IS NOT NULL AND trip_type IS NOT NULL GROUP BY ALL)
+SELECT s.store_and_fwd, t.trip_type, coalesce(n.trips, 0) AS trips
+FROM s CROSS JOIN t LEFT JOIN n ON n.store_and_fwd = s.store_and_fwd AND n.trip_type = t.trip_type"""
+
+GROUP_MEANS_SQL = f"WITH {_RAW} " + _union([
+    f"SELECT '{k}' AS group_column, {k} AS group_value, avg(total_amount) AS average_total_amount "
+    f"FROM raw WHERE {k} IS NOT NULL GROUP BY {k}"
+    for k in ("trip_type", "store_and_fwd", "vendor", "payment_type")])
+
+TOTAL_RESIDUAL_SUMMARY_SQL = f"""WITH {_RAW},
+r AS (SELECT total_amount - (fare_amount + extra + mta_tax + tip_amount + tolls_amount
+                             + improvement_surcharge) AS x FROM raw)
+SELECT count(x) AS count, avg(x) AS mean, stddev_samp(x) AS stddev, min(x) AS min,
+       quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50, quantile_cont(x, 0.75) AS q75,
+       max(x) AS max FROM r"""
+
+CONSISTENT_TOTAL_TRIPS_SQL = f"""WITH {_RAW}
+SELECT * FROM raw WHERE abs(total_amount - (extra + fare_amount + improvement_surcharge
+  + tolls_amount + tip_amount + mta_tax)) <= 0"""
+
+PICKUP_MONTH_COUNTS_SQL = f"""WITH {_RAW}
+SELECT strftime(try_strptime(pickup_datetime, '%Y-%m-%d %H:%M:%S'), '%Y-%m') AS pickup_month,
+       count(*) AS trips FROM raw GROUP BY 1"""
+
+FARE_BOX_SUMMARY_SQL = f"""WITH {_RAW},
+v AS (SELECT 'fare_amount' AS column_name, fare_amount AS x FROM raw
+      UNION ALL SELECT 'tip_amount', tip_amount FROM raw),
+q AS (SELECT column_name, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+             quantile_cont(x, 0.75) AS q3 FROM v WHERE x IS NOT NULL GROUP BY column_name),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT f.column_name, f.q1, f.median, f.q3,
+       min(v.x) FILTER (WHERE v.x >= f.lo) AS lower_whisker,
+       max(v.x) FILTER (WHERE v.x <= f.hi) AS upper_whisker,
+       count(*) FILTER (WHERE v.x < f.lo OR v.x > f.hi) AS outliers
+FROM f JOIN v ON v.column_name = f.column_name GROUP BY ALL"""
+
+FARE_DENSITY_CURVE_SQL = f"""WITH {_RAW},
+v AS (SELECT fare_amount AS x FROM raw WHERE fare_amount IS NOT NULL),
+s AS (SELECT count(*) AS n, stddev_samp(x) AS sd, min(x) AS lo, max(x) AS hi FROM v),
+p AS (SELECT n, sd * pow(n, -0.2) AS h, lo - 3 * sd * pow(n, -0.2) AS a,
+             hi + 3 * sd * pow(n, -0.2) AS b FROM s WHERE n >= 2 AND sd > 0),
+g AS (SELECT CAST(i AS INTEGER) AS point, a + i * (b - a) / 199 AS gx, h, n FROM p, range(200) t(i))
+SELECT point, gx AS x, sum(exp(-pow((gx - v.x) / h, 2) / 2)) / (n * h * sqrt(2 * pi())) AS density
+FROM g, v GROUP BY point, gx, h, n"""
+
+UNRESOLVED_LOCATIONS_SQL = "WITH " + GREEN_CLEAN_CTES + """
+SELECT d.location,
+       (SELECT count(*) FROM green_trip_records g WHERE g.pu_location = d.location) AS pickup_trips,
+       (SELECT count(*) FROM green_trip_records g WHERE g.do_location = d.location) AS dropoff_trips
+FROM dim d WHERE d.latitude IS NULL"""
+
+QUALITY_RULE_COUNTS_SQL = "WITH " + GREEN_CLEAN_CTES + """,
+r AS (SELECT g.*, dp.latitude AS pu_lat, dd.latitude AS do_lat FROM green_trip_records g
+      LEFT JOIN dim dp ON dp.location = g.pu_location LEFT JOIN dim dd ON dd.location = g.do_location)
+SELECT rule, trips FROM (SELECT
+  count(*) FILTER (WHERE fare_amount < 0) AS negative_fare,
+  count(*) FILTER (WHERE fare_amount = 0) AS zero_fare,
+  count(*) FILTER (WHERE total_amount < 0) AS negative_total,
+  count(*) FILTER (WHERE total_amount = 0) AS zero_total,
+  count(*) FILTER (WHERE trip_distance = 0) AS zero_distance,
+  count(*) FILTER (WHERE fare_amount < 0 OR extra < 0 OR mta_tax < 0 OR tip_amount < 0
+                   OR tolls_amount < 0 OR improvement_surcharge < 0 OR total_amount < 0) AS any_negative_amount,
+  count(*) FILTER (WHERE tip_amount >= 50) AS large_tip,
+  count(*) FILTER (WHERE tolls_amount > 10) AS high_tolls,
+  count(*) FILTER (WHERE tip_amount > 0 AND (payment_type IS NULL OR payment_type IN ('Unknown', 'Uknown')))
+    AS tipped_unknown_payment,
+  count(*) FILTER (WHERE pu_location IS NOT NULL AND pu_lat IS NULL) AS missing_pickup_coordinates,
+  count(*) FILTER (WHERE do_location IS NOT NULL AND do_lat IS NULL) AS missing_dropoff_coordinates
+FROM r) UNPIVOT (trips FOR rule IN (negative_fare, zero_fare, negative_total, zero_total,
+  zero_distance, any_negative_amount, large_tip, high_tolls, tipped_unknown_payment,
+  missing_pickup_coordinates, missing_dropoff_coordinates))"""

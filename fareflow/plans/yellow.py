@@ -190,3 +190,66 @@ def trip_duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             .unionByName(tag(profiling.duplicate_count(yellow), "yellow_trip_records", "whole_row"))
             .unionByName(tag(profiling.duplicate_count(yellow, schemas.YELLOW_TRIP_KEY),
                              "yellow_trip_records", "trip_key")))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables stating what the yellow job and its
+# questions return, written independently of the DataFrame code above.
+
+_RAW_YELLOW = "y AS (SELECT " + ", ".join(
+    f'"{f.name}" AS {f.name.lower()}' for f in schemas.YELLOW_RAW_SCHEMA.fields) + " FROM yellow_trip_records)"
+_SURVIVOR_ORDER = ", ".join(
+    ["total_amount NULLS FIRST"] + [f"{c} NULLS FIRST" for c in schemas.YELLOW_COLUMNS
+                                    if c not in schemas.YELLOW_TRIP_KEY and c != "total_amount"])
+_FILLED = ", ".join(
+    f"coalesce({c}, 'Unknown') AS {c}" if c in schemas.YELLOW_TEXT else
+    ("coalesce(passenger_count, 0) AS passenger_count" if c == "passenger_count" else c)
+    for c in schemas.YELLOW_COLUMNS)
+YELLOW_CTES = f"""{_RAW_YELLOW},
+dedup AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY {", ".join(schemas.YELLOW_TRIP_KEY)}
+                               ORDER BY {_SURVIVOR_ORDER}) AS rn FROM y) WHERE rn = 1),
+filled AS (SELECT {_FILLED} FROM dedup),
+feat AS (SELECT *, CAST(dayofweek(tpep_pickup_datetime) + 1 AS INTEGER) AS day_of_week,
+                CAST(CASE WHEN dayofweek(tpep_pickup_datetime) IN (5, 6) THEN 1 ELSE 0 END AS INTEGER) AS is_weekend,
+                CAST(day(tpep_pickup_datetime) AS INTEGER) AS day_of_month,
+                pu_location || '+' || do_location AS route FROM filled)
+"""
+_W = "WITH " + YELLOW_CTES
+
+YELLOW_DEDUP_SQL = _W + "SELECT * FROM dedup"
+YELLOW_FARE_BY_PAYMENT_SQL = _W + "SELECT payment_type, avg(fare_amount) AS avg_fare FROM feat GROUP BY 1"
+YELLOW_DISTANCE_BY_WEEKEND_SQL = _W + \
+    "SELECT is_weekend, avg(trip_distance) AS avg_trip_distance FROM feat GROUP BY 1"
+YELLOW_BUSIEST_DAY_SQL = _W + """SELECT day_of_month, count(*) AS count FROM feat GROUP BY 1
+ORDER BY count DESC, day_of_month LIMIT 1"""
+YELLOW_GROUP_TOTAL_SQL = _W + \
+    "SELECT avg(total_amount) AS avg_total_amount FROM feat WHERE passenger_count > 2"
+YELLOW_TIP_BY_PARTY_SIZE_SQL = _W + """SELECT
+  avg(tip_amount) FILTER (WHERE passenger_count = 1) AS single_average_tip_amount,
+  avg(tip_amount) FILTER (WHERE passenger_count > 1) AS multi_average_tip_amount FROM feat"""
+YELLOW_ROUTE_COUNTS_SQL = _W + "SELECT route, is_weekend, count(*) AS trips FROM feat GROUP BY ALL"
+YELLOW_WEEKEND_ROUTE_SQL = _W + """SELECT route FROM feat WHERE is_weekend = 1 GROUP BY route
+ORDER BY count(*) DESC, route LIMIT 1"""
+YELLOW_NULL_FRACTIONS_SQL = _W + " UNION ALL ".join(
+    f"SELECT '{stage}' AS stage, " + ", ".join(
+        f"avg(CASE WHEN {c} IS NULL THEN 1.0 ELSE 0.0 END) AS {c}" for c in schemas.YELLOW_COLUMNS)
+    + f" FROM {table}" for stage, table in (("before", "dedup"), ("after", "filled")))
+_LABEL_COUNTS = " UNION ALL ".join(
+    f"SELECT '{c}' AS feature_name, {c} AS value, count(*) AS n FROM feat GROUP BY 2"
+    for c in schemas.YELLOW_TEXT)
+YELLOW_LOOKUP_SQL = _W + f""", counts AS ({_LABEL_COUNTS}),
+labels AS (SELECT feature_name, value,
+                  CAST(row_number() OVER (PARTITION BY feature_name ORDER BY n DESC, value) - 1 AS DOUBLE) AS label
+           FROM counts)
+SELECT feature_name, """ + ", ".join(
+    f"CASE WHEN feature_name = '{c}' THEN value END AS {c}, "
+    f"CASE WHEN feature_name = '{c}' THEN label END AS {c}_label" for c in schemas.YELLOW_TEXT) + " FROM labels"
+
+_GREEN_RAW_DISTINCT = "SELECT DISTINCT * FROM green_trip_records"
+DUPLICATE_COUNTS_SQL = _W + f"""SELECT 'green_trip_records' AS table_name, 'whole_row' AS rule,
+  (SELECT count(*) FROM green_trip_records) - (SELECT count(*) FROM ({_GREEN_RAW_DISTINCT})) AS surplus_rows
+UNION ALL SELECT 'yellow_trip_records', 'whole_row',
+  (SELECT count(*) FROM y) - (SELECT count(*) FROM (SELECT DISTINCT * FROM y))
+UNION ALL SELECT 'yellow_trip_records', 'trip_key',
+  (SELECT count(*) FROM y) - (SELECT count(*) FROM (SELECT DISTINCT {", ".join(schemas.YELLOW_TRIP_KEY)} FROM y))"""
