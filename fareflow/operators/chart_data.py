@@ -12,8 +12,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareflow.functions.stats import approx_quantiles, exact_quantiles
+from fareflow.functions.stats import approx_quantiles
 from fareflow.operators.cleaning import fit_statistics
+from fareflow.operators.profiling import fit_quantiles
 
 
 def histogram(df: DataFrame, cols: list[str], bins: int = 10) -> DataFrame:
@@ -85,9 +86,10 @@ def box_summary(df: DataFrame, cols: list[str], approx: bool = False,
                 accuracy: int = 10_000) -> DataFrame:
     """Quartiles, whiskers (furthest values within 1.5 IQR of the box) and outlier counts."""
     probs = [0.25, 0.5, 0.75]
-    fn = (lambda c: approx_quantiles(c, probs, accuracy)) if approx else \
-        (lambda c: exact_quantiles(c, probs))
-    q = fit_statistics(df, {c: fn(c) for c in cols})
+    if approx:
+        q = fit_statistics(df, {c: approx_quantiles(c, probs, accuracy) for c in cols})
+    else:
+        q = fit_quantiles(df, cols, probs)
     aggs, rows = [], []
     for i, c in enumerate(cols):
         if q[c] is None:

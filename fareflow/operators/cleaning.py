@@ -1,11 +1,12 @@
 """Cleaning, imputation and outlier operators.
 
-Fitted operators come in two halves: ``*_stats`` returns named aggregate
-expressions, and the apply half takes the fitted values.  A pipeline gathers
-the expressions of all its fitted steps into **one** ``agg`` (see
-:func:`fit_statistics`), so the data is scanned once for every statistic
-instead of once per step, and the values come back to the rows as literals
-(a handful of scalars, never rows).
+Fitted operators come in two halves: the fit (``*_stats`` aggregate
+expressions, or exact quantiles from a frequency table) and the apply half,
+which takes the fitted values.  A pipeline fits all its steps together (see
+:func:`fit_statistics` and the green cleaning's single fitting pass), so the
+data is scanned once for every statistic instead of once per step, and the
+values come back to the rows as literals (a handful of scalars, never rows).
+Called without fitted values, each operator fits its own.
 """
 
 from __future__ import annotations
@@ -13,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareflow.functions.stats import exact_quantiles
 from fareflow.functions.time import parse_time
+from fareflow.operators.profiling import fit_quantiles
 from fareflow.operators.relational import columns_of_type
 
 
@@ -59,14 +60,12 @@ def impute_with(df: DataFrame, col: str, value) -> DataFrame:
     return df.withColumn(col, F.coalesce(F.col(col), F.lit(value).cast(df.schema[col].dataType)))
 
 
-def median_stats(col: str) -> dict[str, Column]:
-    """Exact interpolated median of the non-null values."""
-    return {f"{col}__median": F.median(F.col(col))}
-
-
-def impute_median(df: DataFrame, col: str, stats: dict | None = None) -> DataFrame:
-    stats = stats if stats is not None else fit_statistics(df, median_stats(col))
-    return impute_with(df, col, stats[f"{col}__median"])
+def impute_median(df: DataFrame, col: str, median: float | None = None) -> DataFrame:
+    """Null becomes the exact interpolated median of the non-null values (fitted if not given)."""
+    if median is None:
+        q = fit_quantiles(df, [col], [0.5])[col]
+        median = q[0] if q else None
+    return impute_with(df, col, median)
 
 
 def impute_conditional(df: DataFrame, target: str, cond_col: str, main_value, other_value,
@@ -149,15 +148,11 @@ def replace_sigma_outliers(df: DataFrame, cols: list[str], stats: dict | None =
     return df.withColumns(updates) if updates else df
 
 
-def quantile_stats(col: str, floor: float, cap: float) -> dict[str, Column]:
-    return {f"{col}__bounds": exact_quantiles(col, [floor, cap])}
-
-
 def winsorize(df: DataFrame, col: str, floor: float = 0.05, cap: float = 0.95,
-              stats: dict | None = None) -> DataFrame:
+              bounds: list[float] | None = None) -> DataFrame:
     """Clamp ``col`` to its exact ``floor`` and ``cap`` quantiles, both taken first; null stays."""
-    stats = stats if stats is not None else fit_statistics(df, quantile_stats(col, floor, cap))
-    bounds = stats[f"{col}__bounds"]
+    if bounds is None:
+        bounds = fit_quantiles(df, [col], [floor, cap])[col]
     if bounds is None:
         return df
     lo, hi = bounds

@@ -31,6 +31,29 @@ def _as_value_text(df: DataFrame, col: str) -> Column:
     return c.cast("string")
 
 
+def quantile_table(df: DataFrame, cols: list[str], probs: list[float]) -> DataFrame:
+    """Exact interpolated quantiles of each column: ``(column_name, q)`` with ``q`` in ``probs`` order.
+
+    Two aggregates: values are counted per ``(column, value)`` (combined
+    map-side), then ``percentile`` runs over that frequency table, so the final
+    merge for a column sees each distinct value once instead of once per task.
+    A column without values gets a null ``q``.
+    """
+    long = (df.select(F.posexplode(F.array(*[F.col(c).cast("double") for c in cols])).alias("k", "v"))
+            .where(F.col("v").isNotNull()))
+    freq = long.groupBy("k", "v").agg(F.count(F.lit(1)).alias("n"))
+    q = freq.groupBy("k").agg(exact_quantiles("v", probs, "n").alias("q"))
+    names = df.sparkSession.createDataFrame([(i, c) for i, c in enumerate(cols)],
+                                            "k int, column_name string")
+    return names.join(F.broadcast(q), "k", "left").select("k", "column_name", "q")
+
+
+def fit_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict:
+    """``{column: [quantiles...] or None}`` from :func:`quantile_table` (one small row per column)."""
+    return {r.column_name: (list(r.q) if r.q is not None else None)
+            for r in quantile_table(df, cols, probs).collect()}
+
+
 def table_overview(df: DataFrame) -> DataFrame:
     """Per column: type name, non-null count, and the table's row count."""
     aggs = [F.count(F.lit(1)).alias("__rows")] + [F.count(F.col(c)).alias(f"__n{i}")
@@ -89,23 +112,28 @@ QUARTILES = [0.25, 0.5, 0.75]
 
 
 def describe_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
-    """count, mean, sample stddev, min, exact q25/q50/q75 and max per column, one pass."""
+    """count, mean, sample stddev, min, exact q25/q50/q75 and max per column.
+
+    Moments come from one aggregate, quartiles from :func:`quantile_table`.
+    """
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c)
         aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
-                 F.min(x).alias(f"lo{i}"), exact_quantiles(c, QUARTILES).alias(f"q{i}"),
-                 F.max(x).alias(f"hi{i}")]
+                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
     row = df.agg(*aggs)
-    entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("count"),
+    entries = [F.struct(F.lit(i).alias("k"), F.col(f"n{i}").alias("count"),
                         F.col(f"m{i}").cast("double").alias("mean"),
                         F.col(f"s{i}").cast("double").alias("stddev"),
                         F.col(f"lo{i}").cast("double").alias("min"),
-                        F.col(f"q{i}")[0].alias("q25"), F.col(f"q{i}")[1].alias("q50"),
-                        F.col(f"q{i}")[2].alias("q75"),
                         F.col(f"hi{i}").cast("double").alias("max"))
                for i, c in enumerate(cols)]
-    return _unpivot_struct(row, entries)
+    moments = _unpivot_struct(row, entries)
+    quarts = quantile_table(df, cols, QUARTILES)
+    out = quarts.join(F.broadcast(moments), "k")
+    return out.orderBy("k").select("column_name", "count", "mean", "stddev", "min",
+                                   F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"),
+                                   F.col("q")[2].alias("q75"), "max")
 
 
 def null_fraction_row(df: DataFrame, scale: float = 1.0, lower_names: bool = True) -> DataFrame:
@@ -168,13 +196,17 @@ def quantiles(df: DataFrame, cols: list[str], probs: list[float] | None = None,
     within a rank error of about n/accuracy.
     """
     probs = probs or PROFILE_QUANTILES
-    fn = (lambda c: approx_quantiles(c, probs, accuracy)) if approx else \
-        (lambda c: exact_quantiles(c, probs))
-    row = df.agg(*[fn(c).alias(f"__q{i}") for i, c in enumerate(cols)])
-    entries = [F.struct(F.lit(c).alias("column_name"), F.lit(float(p)).alias("quantile"),
-                        F.col(f"__q{i}")[j].cast("double").alias("value"))
-               for i, c in enumerate(cols) for j, p in enumerate(probs)]
-    return _unpivot_struct(row, entries).where(F.col("value").isNotNull())
+    if approx:
+        row = df.agg(*[approx_quantiles(c, probs, accuracy).alias(f"__q{i}") for i, c in enumerate(cols)])
+        entries = [F.struct(F.lit(c).alias("column_name"), F.lit(float(p)).alias("quantile"),
+                            F.col(f"__q{i}")[j].cast("double").alias("value"))
+                   for i, c in enumerate(cols) for j, p in enumerate(probs)]
+        return _unpivot_struct(row, entries).where(F.col("value").isNotNull())
+    table = quantile_table(df, cols, probs).where(F.col("q").isNotNull())
+    pairs = F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("quantile"), F.col("q").alias("value"))
+    return (table.select("column_name", F.explode(pairs).alias("e"))
+            .select("column_name", F.col("e.quantile").alias("quantile"),
+                    F.col("e.value").cast("double").alias("value")))
 
 
 def _keyed_long(df: DataFrame, entries: list[Column]) -> DataFrame:

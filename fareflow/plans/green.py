@@ -1,17 +1,17 @@
 """Green-trip jobs: ingest, the canonical cleaning pipeline and its extended form.
 
-The cleaning pipeline reads the raw trips three times, each scan pruned to
-the columns it needs:
-
-1. one ``distinct`` pass collects every value to be encoded and every
-   location text (map-side de-duplicated, so only distinct values shuffle);
-2. one aggregate fits every statistic (median, positive-value moments,
-   quantiles) at once;
-3. the final pass applies row rules, literals, broadcast dictionaries and
-   broadcast coordinates, and is written out.
-
-The small fitted results (dictionary, location dimension) are stored, which
-also cuts their lineage, before they are joined back.
+The cleaning pipeline reads the raw trips twice, each scan pruned to the
+columns it needs:
+
+1. one grouped fitting pass collects every value to be encoded, every
+   location text, the frequency tables of the quantile columns and the
+   moments of the positive amounts (map-side combined, so only distinct
+   values shuffle);
+2. the final pass applies row rules, fitted literals, broadcast dictionaries
+   and broadcast coordinates, and is written out.
+
+The small fitted results (fitting table, dictionary, location dimension) are
+stored, which also cuts their lineage, before they are joined back.
 """
 
 from __future__ import annotations
@@ -123,20 +123,13 @@ def apply_row_rules(typed: DataFrame, nulls_only_flag: bool = False) -> DataFram
     return cleaning.unify_unknowns(df, "payment_type", aliases=("Uknown",), value="Unknown")
 
 
-def clean_statistics_exprs() -> dict:
-    """Every statistic the cleaning fits, for one shared aggregate."""
-    exprs = {}
-    exprs.update(cleaning.median_stats("passenger_count"))
-    exprs.update(cleaning.positive_moment_stats(schemas.GREEN_OUTLIER_AMOUNTS))
-    exprs.update(cleaning.quantile_stats("extra", 0.05, 0.95))
-    return exprs
-
-
 def apply_statistics(df: DataFrame, stats: dict) -> DataFrame:
     """Median fill of passenger count, sigma outliers of the amounts, clamp of extra."""
-    df = cleaning.impute_median(df, "passenger_count", stats)
+    df = cleaning.impute_with(df, "passenger_count", stats["passenger_count__median"])
     df = cleaning.replace_sigma_outliers(df, schemas.GREEN_OUTLIER_AMOUNTS, stats)
-    return cleaning.winsorize(df, "extra", 0.05, 0.95, stats)
+    if stats["extra__bounds"] is None:
+        return df
+    return cleaning.winsorize(df, "extra", 0.05, 0.95, bounds=stats["extra__bounds"])
 
 
 def add_time_features(df: DataFrame) -> DataFrame:
@@ -154,18 +147,83 @@ def add_trip_features(df: DataFrame) -> DataFrame:
     })
 
 
-def dictionary_values(normalized: DataFrame) -> DataFrame:
-    """One pass: distinct coded values (from rows that will be cleaned, after the payment
-    rules) and distinct location texts (from every raw row), as ``(feature_name, value)``."""
-    parsed = with_parsed_times(normalized)
-    ruled = apply_row_rules(parsed)
+# Feature ids of the fitting pass, in the order its entries are generated.
+FIT_CODED = {c: i for i, c in enumerate(schemas.GREEN_CODED)}
+FIT_LOCATION = len(FIT_CODED)
+FIT_QUANTILES = {"passenger_count": (FIT_LOCATION + 1, [0.5]), "extra": (FIT_LOCATION + 2, [0.05, 0.95])}
+FIT_MOMENTS = FIT_LOCATION + 3
+
+
+def fitting_pass(normalized: DataFrame) -> DataFrame:
+    """Everything the cleaning fits, in **one** grouped pass over the raw rows.
+
+    Each row is unpivoted into ``(f, value, num)`` entries: the coded columns
+    after the payment rules and the numeric columns with quantiles (rows that
+    will be cleaned only), every location text (all rows), and one entry
+    carrying the positive amounts.  Grouping by entry counts each distinct
+    value (``n``, a frequency table for exact quantiles) and accumulates the
+    mean and sample deviation of the positive amounts on the moments entry.
+    Partial aggregation shrinks every task's output to its distinct entries
+    before the shuffle; the result is small (distinct values, not trips).
+    """
+    ruled = apply_row_rules(with_parsed_times(normalized))
     ok = F.col(OK)
-    entries = [F.struct(F.when(ok, F.lit(c)).alias("feature_name"), F.col(c).alias("value"))
-               for c in schemas.GREEN_CODED]
-    entries += [F.struct(F.lit("location").alias("feature_name"), F.col(c).alias("value"))
-                for c in ("pu_location", "do_location")]
-    return (ruled.select(F.explode(F.array(*entries)).alias("p")).select("p.*")
-            .where(F.col("feature_name").isNotNull()).distinct())
+    amounts = schemas.GREEN_OUTLIER_AMOUNTS
+    # Entry ids and positive amounts are projected first, so the generator below
+    # only references columns and stays in whole-stage codegen.
+    fid = {c: F.when(ok, F.lit(i)).alias(f"fid_{c}") for c, i in FIT_CODED.items()}
+    fid.update({c: F.when(ok & F.col(c).isNotNull(), F.lit(i)).alias(f"fid_{c}")
+                for c, (i, _p) in FIT_QUANTILES.items()})
+    prepared = ruled.select(
+        *schemas.GREEN_CODED, "pu_location", "do_location", *FIT_QUANTILES,
+        *fid.values(), F.when(ok, F.lit(FIT_MOMENTS)).alias("fid_moments"),
+        *[F.when(F.col(a) > 0, F.col(a)).alias(f"pos_{a}") for a in amounts])
+    none_s, none_d = F.lit(None).cast("string"), F.lit(None).cast("double")
+
+    def entry(f, value=none_s, num=none_d, moments=False):
+        return F.struct(f.alias("f"), value.alias("value"), num.alias("num"),
+                        *[(F.col(f"pos_{a}") if moments else none_d).alias(f"m_{a}") for a in amounts])
+
+    entries = [entry(F.col(f"fid_{c}"), value=F.col(c)) for c in FIT_CODED]
+    entries += [entry(F.lit(FIT_LOCATION), value=F.col(c)) for c in ("pu_location", "do_location")]
+    entries += [entry(F.col(f"fid_{c}"), num=F.col(c).cast("double")) for c in FIT_QUANTILES]
+    entries.append(entry(F.col("fid_moments"), moments=True))
+    long = prepared.select(F.explode(F.array(*entries)).alias("e")).select("e.*").where(F.col("f").isNotNull())
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for a in amounts:
+        aggs += [F.avg(f"m_{a}").alias(f"{a}__pos_mean"), F.stddev_samp(f"m_{a}").alias(f"{a}__pos_std")]
+    return long.groupBy("f", "value", "num").agg(*aggs)
+
+
+def fitted_statistics(fitted: DataFrame) -> dict:
+    """Median, quantile bounds and positive moments from the (small) fitting-pass table."""
+    f = F.col("f")
+    aggs = []
+    for c, (i, probs) in FIT_QUANTILES.items():
+        aggs.append(F.percentile(F.when(f == i, F.col("num")), F.array(*[F.lit(p) for p in probs]),
+                                 F.col("n")).alias(c))
+    for a in schemas.GREEN_OUTLIER_AMOUNTS:
+        for stat in ("pos_mean", "pos_std"):
+            aggs.append(F.max(F.when(f == FIT_MOMENTS, F.col(f"{a}__{stat}"))).alias(f"{a}__{stat}"))
+    row = fitted.agg(*aggs).first().asDict()
+    median = row.pop("passenger_count")
+    bounds = row.pop("extra")
+    row["passenger_count__median"] = median[0] if median else None
+    row["extra__bounds"] = list(bounds) if bounds else None
+    return row
+
+
+def coded_values(fitted: DataFrame) -> DataFrame:
+    """``(feature_name, value)``: the distinct values of each coded column."""
+    name = F.element_at(F.create_map(*[x for c, i in FIT_CODED.items() for x in (F.lit(i), F.lit(c))]),
+                        F.col("f"))
+    return (fitted.where(F.col("f").isin(list(FIT_CODED.values())))
+            .select(name.alias("feature_name"), "value"))
+
+
+def location_texts(fitted: DataFrame) -> DataFrame:
+    return (fitted.where((F.col("f") == FIT_LOCATION) & F.col("value").isNotNull())
+            .select(F.col("value").alias("location")).distinct())
 
 
 @dataclass
@@ -176,10 +234,18 @@ class GreenClean:
     locations: DataFrame
 
 
-def location_dimension_from_values(values: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    locs = (values.where((F.col("feature_name") == "location") & F.col("value").isNotNull())
-            .select(F.col("value").alias("location")))
-    return locations.resolve_locations(locs, gazetteer, fallback=True)
+def fit_cleaning(spark: SparkSession, normalized: DataFrame, work_dir: str | None):
+    """Run the fitting pass, store it (or checkpoint it), and derive the fitted parts."""
+    fitted = fitting_pass(normalized)
+    if work_dir:
+        fitted = sinks.materialize(spark, fitted, f"{work_dir}/_fitted")
+    else:
+        checkpoint_dir(spark)
+        fitted = fitted.checkpoint()
+    dictionary = encoding.label_dictionary(coded_values(fitted))
+    if work_dir:
+        dictionary = sinks.materialize(spark, dictionary, f"{work_dir}/_dictionary")
+    return fitted, dictionary, fitted_statistics(fitted)
 
 
 def clean_green(spark: SparkSession, raw: DataFrame, gazetteer: DataFrame,
@@ -193,26 +259,14 @@ def clean_green(spark: SparkSession, raw: DataFrame, gazetteer: DataFrame,
     extra input columns passed through unchanged after the trip columns.
     """
     normalized = normalize_green(raw)
-
-    values = dictionary_values(normalized)
-    if work_dir:
-        values = sinks.materialize(spark, values, f"{work_dir}/_dictionary_values")
-    else:
-        checkpoint_dir(spark)
-        values = values.checkpoint()
-    coded = values.where(F.col("feature_name") != "location")
-    dictionary = encoding.label_dictionary(coded)
-    if work_dir:
-        dictionary = sinks.materialize(spark, dictionary, f"{work_dir}/_dictionary")
+    fitted, dictionary, stats = fit_cleaning(spark, normalized, work_dir)
     lookup = encoding.append_lookup(dictionary, encoding.lookup_rows(spark, IMPUTATION_LOG_ROWS))
 
     typed = typed_rows(with_parsed_times(normalized), carry)
-    ruled = apply_row_rules(typed)
-    stats = cleaning.fit_statistics(ruled, clean_statistics_exprs())
-    df = apply_statistics(ruled, stats)
+    df = apply_statistics(apply_row_rules(typed), stats)
     df = add_time_features(df)
 
-    dim = location_dimension_from_values(values, gazetteer)
+    dim = locations.resolve_locations(location_texts(fitted), gazetteer, fallback=True)
     if work_dir:
         dim = sinks.materialize(spark, dim, f"{work_dir}/locations")
     if coordinates:
@@ -274,23 +328,18 @@ def clean_green_extended(spark: SparkSession, raw: DataFrame, gazetteer: DataFra
     read as 0, distance capped at 19 miles, and one-hot vendor and store-and-forward flags.
     """
     normalized = relational.dedup_rows(normalize_green(raw))
-    values = dictionary_values(normalized)
-    checkpoint_dir(spark)
-    values = values.checkpoint()
-    dictionary = encoding.label_dictionary(values.where(F.col("feature_name") != "location"))
-
-    typed = typed_rows(with_parsed_times(normalized))
-    ruled = apply_row_rules(typed)
-    stats = cleaning.fit_statistics(ruled, clean_statistics_exprs())
-    df = cleaning.impute_median(ruled, "passenger_count", stats)
+    fitted, dictionary, stats = fit_cleaning(spark, normalized, None)
+    ruled = apply_row_rules(typed_rows(with_parsed_times(normalized)))
+    df = cleaning.impute_with(ruled, "passenger_count", stats["passenger_count__median"])
     df = cleaning.cast_integer(df, "passenger_count")
     df = cleaning.replace_sigma_outliers(df, schemas.GREEN_OUTLIER_AMOUNTS, stats)
     df = cleaning.replace_values(df, "passenger_count", {111: 1})
-    df = cleaning.winsorize(df, "extra", 0.05, 0.95, stats)
+    if stats["extra__bounds"] is not None:
+        df = cleaning.winsorize(df, "extra", 0.05, 0.95, bounds=stats["extra__bounds"])
     df = cleaning.replace_values(df, "extra", {0.2: 0.0, 0.02: 0.0})
     df = cleaning.clip_values(df, "trip_distance", 19.0)
     df = add_time_features(df)
-    dim = location_dimension_from_values(values, gazetteer)
+    dim = locations.resolve_locations(location_texts(fitted), gazetteer, fallback=True)
     df = locations.attach_coordinates(df, dim, [("pu_location", "pu"), ("do_location", "do")])
     df = encoding.apply_codes(df, dictionary, schemas.GREEN_CODED)
     df = add_trip_features(df)
