@@ -285,6 +285,10 @@ def clean_store(spark: SparkSession, data_dir: str) -> str:
     return f"{dataset_store(spark, data_dir)}/green_clean"
 
 
+def green_clean_is_stored(spark: SparkSession, data_dir: str) -> bool:
+    return fs.is_committed(spark, f"{clean_store(spark, data_dir)}/trips_csv")
+
+
 def green_clean_stored(spark: SparkSession, data_dir: str) -> GreenClean:
     """The stored clean tables if a complete run exists, else build, store and read them.
 
@@ -294,7 +298,7 @@ def green_clean_stored(spark: SparkSession, data_dir: str) -> GreenClean:
     means the whole set is complete.
     """
     out = clean_store(spark, data_dir)
-    if fs.is_committed(spark, f"{out}/trips_csv"):
+    if green_clean_is_stored(spark, data_dir):
         return GreenClean(spark.read.parquet(f"{out}/trips"), spark.read.parquet(f"{out}/lookup"),
                           spark.read.parquet(f"{out}/locations"))
     tables = TripTables(spark, data_dir)
