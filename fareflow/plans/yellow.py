@@ -75,10 +75,14 @@ YELLOW_CLEAN_COLUMNS = [
 ] + [f"{c}_label" for c in schemas.YELLOW_TEXT]
 
 
-def yellow_clean_stored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Encoded yellow trips (Parquet) and the wide lookup (CSV and Parquet), stored once."""
+def yellow_clean_stored(spark: SparkSession, data_dir: str,
+                        rebuild: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Encoded yellow trips (Parquet) and the wide lookup (CSV and Parquet).
+
+    Reuses a complete earlier run unless ``rebuild``; a rebuild replaces it.
+    """
     out = yellow_store(spark, data_dir)
-    if fs.is_committed(spark, f"{out}/lookup_csv"):
+    if not rebuild and fs.is_committed(spark, f"{out}/lookup_csv"):
         return spark.read.parquet(f"{out}/clean"), spark.read.parquet(f"{out}/lookup")
     features = yellow_features(spark, data_dir)
     labels = encoding.frequency_dictionary(encoding.value_counts_long(features, schemas.YELLOW_TEXT))
@@ -134,7 +138,8 @@ def yellow_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yellow_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return yellow_clean_stored(spark, data_dir)[0]
+    """Run the yellow job, writing the encoded trips and the lookup (replacing earlier output)."""
+    return yellow_clean_stored(spark, data_dir, rebuild=True)[0]
 
 
 def yellow_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
