@@ -67,14 +67,30 @@ def table_overview(df: DataFrame) -> DataFrame:
     return _unpivot_struct(row, entries)
 
 
-def value_pairs(df: DataFrame, cols: list[str], keep_nulls: bool = False) -> DataFrame:
-    """``(column_name, value)`` text pairs for ``cols``, one per row and column."""
-    pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), _as_value_text(df, c).alias("value")) for c in cols
-    ])).alias("p")).select("p.*")
+def value_pairs(df: DataFrame, cols: list[str], keep_nulls: bool = False,
+                text: dict[str, Column] | None = None) -> DataFrame:
+    """``(k, value)`` text pairs for ``cols``, one per row and column (k = column position).
+
+    Integer keys keep the generated rows narrow; :func:`_named` attaches the
+    column names to the small aggregated result.  ``text`` overrides how a
+    column's values are written as text.
+    """
+    text = text or {}
+    # Texts are projected first so that the generator only references columns.
+    texts = df.select(*[(text[c] if c in text else _as_value_text(df, c)).alias(f"t{i}")
+                        for i, c in enumerate(cols)])
+    pairs = texts.select(F.posexplode(F.array(*[F.col(f"t{i}") for i in range(len(cols))]))
+                         .alias("k", "value"))
     return pairs if keep_nulls else pairs.where(F.col("value").isNotNull())
 
 
+def _named(df: DataFrame, result: DataFrame, cols: list[str], how: str = "left") -> DataFrame:
+    """Attach ``column_name`` to a small result keyed by column position ``k``."""
+    names = df.sparkSession.createDataFrame([(i, c) for i, c in enumerate(cols)],
+                                            "k int, column_name string")
+    return names.join(F.broadcast(result), "k", how)
+
+
 def distinct_counts(df: DataFrame, cols: list[str] | None = None, approx: bool = False,
                     lg_k: int = 14) -> DataFrame:
     """Distinct non-null values per column.
@@ -93,9 +109,8 @@ def distinct_counts(df: DataFrame, cols: list[str] | None = None, approx: bool =
                    for i, c in enumerate(cols)]
         return _unpivot_struct(row, entries)
     seen = value_pairs(df, cols).distinct()
-    counts = seen.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
-    return (names.join(F.broadcast(counts), "column_name", "left")
+    counts = seen.groupBy("k").agg(F.count(F.lit(1)).alias("distinct_values"))
+    return (_named(df, counts, cols).orderBy("k")
             .select("column_name", F.coalesce("distinct_values", F.lit(0)).cast("long")
                     .alias("distinct_values")))
 
@@ -164,15 +179,12 @@ def duplicate_count(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
 def value_counts(df: DataFrame, cols: list[str], text: dict[str, Column] | None = None) -> DataFrame:
     """Rows per non-null value of each column, as ``(column_name, value, trips)``.
 
-    ``text`` overrides how a column's values are written as text.
+    ``text`` overrides how a column's values are written as text.  The value
+    lists are only as long as the number of distinct values, so naming them
+    after the aggregate is a join against a handful of rows.
     """
-    text = text or {}
-    pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"),
-                 (text[c] if c in text else _as_value_text(df, c)).alias("value"))
-        for c in cols
-    ])).alias("p")).select("p.*").where(F.col("value").isNotNull())
-    return pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("trips"))
+    counts = value_pairs(df, cols, text=text).groupBy("k", "value").agg(F.count(F.lit(1)).alias("trips"))
+    return _named(df, counts, cols, how="inner").select("column_name", "value", "trips")
 
 
 def conditional_counts(df: DataFrame, rules: dict[str, Column], name: str = "rule",

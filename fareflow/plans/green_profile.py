@@ -193,20 +193,27 @@ def green_unresolved_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 def green_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, surplus copies, nulls and distinct values per column, and rule counts; stored."""
     raw = raw_green(spark, data_dir)
-    overview = profiling.table_overview(raw)
-    size = overview.limit(1).select(F.lit("row_count").alias("check"), F.lit("*").alias("subject"),
-                                    F.col("row_count").alias("value"))
-    nulls = overview.select(F.lit("nulls").alias("check"), F.col("column_name").alias("subject"),
-                            (F.col("row_count") - F.col("non_null")).alias("value"))
+    # Size, nulls per column and every rule count come from one aggregate.
+    dimension = green_location_dimension_stored(spark, data_dir)
+    with_coords = locations.attach_coordinates(
+        raw, dimension.select("location", "latitude", F.lit(None).cast("double").alias("longitude")),
+        [("pu_location", "pu"), ("do_location", "do")])
+    checks = {("row_count", "*"): F.lit(True)}
+    checks.update({("nulls", c): F.col(c).isNull() for c in schemas.GREEN_COLUMNS})
+    checks.update({("rule", name): cond for name, cond in quality_rules(with_coords).items()})
+    counted = with_coords.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"c{i}")
+                                for i, cond in enumerate(checks.values())])
+    single_pass = counted.select(F.explode(F.array(*[
+        F.struct(F.lit(check).alias("check"), F.lit(subject).alias("subject"),
+                 F.col(f"c{i}").cast("long").alias("value"))
+        for i, (check, subject) in enumerate(checks)])).alias("e")).select("e.*")
     surplus = profiling.duplicate_count(raw).select(
         F.lit("surplus_copies").alias("check"), F.lit("*").alias("subject"),
         F.col("surplus_rows").alias("value"))
     distinct = profiling.distinct_counts(raw).select(
         F.lit("distinct").alias("check"), F.col("column_name").alias("subject"),
         F.col("distinct_values").alias("value"))
-    rules = quality_rule_counts(raw, green_location_dimension_stored(spark, data_dir)).select(
-        F.lit("rule").alias("check"), F.col("rule").alias("subject"), F.col("trips").alias("value"))
-    report = size.unionByName(surplus).unionByName(nulls).unionByName(distinct).unionByName(rules)
+    report = single_pass.unionByName(surplus).unionByName(distinct)
     return sinks.materialize(spark, report.select("check", "subject", F.col("value").cast("long")),
                              f"{dataset_store(spark, data_dir)}/green_quality_report")
 
