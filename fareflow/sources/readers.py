@@ -28,7 +28,8 @@ def nan_to_null(df: DataFrame) -> DataFrame:
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              **options) -> DataFrame:
     """Headered CSV; an empty field is null. Types come from ``schema`` when given."""
-    reader = spark.read.option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
+    reader = (spark.read.option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     for key, value in options.items():
         reader = reader.option(key, value)
     if schema is not None:

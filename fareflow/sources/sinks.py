@@ -14,9 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareflow.sources import fs
 
+# Spark's CSV writer trims leading and trailing spaces unless told otherwise;
+# place names differ only by such spaces, so both trims are switched off.
 CSV_OPTIONS = {
     "header": True,
     "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
 }
