@@ -17,9 +17,22 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+# Text accepted by the default format ``yyyy-MM-dd HH:mm:ss``, field widths exact.
+_DEFAULT_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+
+
 def parse_time(col, fmt: str = GREEN_TIME_FORMAT) -> Column:
-    """Text to zone-less timestamp with the same digits; null when the text does not parse."""
-    return F.try_to_timestamp(_c(col), F.lit(fmt)).cast("timestamp_ntz")
+    """Text to zone-less timestamp with the same digits; null when the text does not parse.
+
+    The default format is parsed straight into ``timestamp_ntz`` (a strict shape
+    check, then a cast that also rejects impossible dates), so the session time
+    zone never takes part: a wall-clock time inside a daylight-saving gap keeps
+    its digits.  Other formats go through Spark's pattern parser.
+    """
+    text = _c(col)
+    if fmt == GREEN_TIME_FORMAT:
+        return F.when(text.rlike(_DEFAULT_TIME_TEXT), text.try_cast("timestamp_ntz"))
+    return F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
 
 
 def iso_week(ts) -> Column:
@@ -34,10 +47,12 @@ def week_range(ts) -> Column:
 
 
 def duration_minutes(start, end) -> Column:
-    """Elapsed whole minutes from ``start`` to ``end``, truncated toward zero (may be negative)."""
-    micros = F.unix_micros(_c(end).cast("timestamp")) - F.unix_micros(_c(start).cast("timestamp"))
-    # Integer division in Spark truncates toward zero, as the duration rule asks.
-    return (micros / F.lit(60_000_000)).cast("long")
+    """Elapsed whole minutes from ``start`` to ``end``, truncated toward zero (may be negative).
+
+    Computed on the zone-less values, so a trip across a daylight-saving change
+    keeps its wall-clock length whatever the session time zone.
+    """
+    return (_c(end) - _c(start)).cast("interval minute").cast("long")
 
 
 def morning_flag(ts) -> Column:
@@ -70,6 +85,11 @@ def week_bucket(ts) -> Column:
     return (F.floor(F.weekofyear(_c(ts)) / 4) + 1).cast("int")
 
 
+def year_month(ts) -> Column:
+    """``yyyy-MM`` of a timestamp, from its calendar fields (no time-zone conversion)."""
+    return F.format_string("%04d-%02d", F.year(_c(ts)), F.month(_c(ts)))
+
+
 def week_of_month(ts) -> Column:
     """Week within the month as ``ceil(day / 7)``: the intended meaning of the week bucket."""
     return F.ceil(F.dayofmonth(_c(ts)) / 7).cast("int")

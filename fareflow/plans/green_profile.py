@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow import schemas
-from fareflow.functions.time import parse_time
+from fareflow.functions.time import parse_time, year_month
 from fareflow.operators import chart_data, locations, profiling, relational
 from fareflow.plans.green import GREEN_CLEAN_CTES, green_location_dimension_stored, normalize_green
 from fareflow.session import dataset_store
@@ -156,7 +156,8 @@ def earliest_latest_trips(spark: SparkSession, data_dir: str, n: int = 5) -> Dat
 
 def green_pickup_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_green(spark, data_dir)
-    month = F.date_format(parse_time("pickup_datetime"), "yyyy-MM")
+    parsed = parse_time("pickup_datetime")
+    month = F.when(parsed.isNotNull(), year_month(parsed))
     return raw.groupBy(month.alias("pickup_month")).agg(F.count(F.lit(1)).alias("trips"))
 
 

@@ -287,3 +287,26 @@ def test_nan_in_csv_becomes_null(spark, tmp_path):
     rows = df.collect()
     assert rows[0].a is None and rows[1].a == 1.5 and rows[1].b is None
     assert not any(isinstance(r.a, float) and math.isnan(r.a) for r in rows)
+
+
+def test_time_features_ignore_the_session_time_zone(spark):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # A wall-clock time inside the spring-forward gap, and a trip across it.
+        df = spark.createDataFrame([("2018-03-11 02:30:00", "2018-03-11 04:30:00"),
+                                    ("2018-03-11 01:30:00", "2018-03-11 03:30:00")], "s string, e string")
+        rows = df.select(tf.parse_time("s").alias("p"),
+                         tf.duration_minutes(tf.parse_time("s"), tf.parse_time("e")).alias("m"),
+                         tf.year_month(tf.parse_time("s")).alias("ym")).collect()
+        assert rows[0].p == dt.datetime(2018, 3, 11, 2, 30)
+        assert [r.m for r in rows] == [120, 120] and rows[0].ym == "2018-03"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_parse_time_is_strict(spark):
+    df = spark.createDataFrame([("2018-08-01 05:03:02",), ("2018-8-1 5:03:02",), ("2018-02-30 10:00:00",),
+                                ("2018-08-01",), (None,)], "s string")
+    assert [r[0] for r in df.select(tf.parse_time("s")).collect()] == \
+        [dt.datetime(2018, 8, 1, 5, 3, 2), None, None, None, None]
