@@ -294,23 +294,22 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
 def contingency_table(df: DataFrame, a: str, b: str, max_levels: int = 10_000) -> DataFrame:
     """Counts per pair of non-null values of ``a`` and ``b``, empty cells as 0 (long form).
 
-    The levels of ``b`` (at most ``max_levels``) become pivot columns, so every
-    level of ``a`` carries a count for every level of ``b``.
+    Pairs are counted with a partial aggregate; the levels of ``b`` (at most
+    ``max_levels``, checked) are then laid out for every level of ``a`` with a
+    generator, so every cell of the table exists without a cross join.
     """
     pairs = df.select(a, b).where(F.col(a).isNotNull() & F.col(b).isNotNull())
     levels = [r[0] for r in pairs.select(b).distinct().limit(max_levels + 1).collect()]
     if len(levels) > max_levels:
         raise ValueError(f"{b} has more than {max_levels} levels")
-    levels.sort()
+    b_type = df.schema[b].dataType
+    counts = pairs.groupBy(a, b).agg(F.count(F.lit(1)).alias("trips"))
     if not levels:
-        return df.sparkSession.createDataFrame(
-            [], f"{a} {df.schema[a].dataType.simpleString()}, {b} {df.schema[b].dataType.simpleString()}, trips long")
-    wide = pairs.groupBy(a).pivot(b, levels).agg(F.count(F.lit(1)))
-    entries = [F.struct(F.col(a), F.lit(v).cast(df.schema[b].dataType).alias(b),
-                        F.coalesce(F.col("`" + str(v).replace("`", "``") + "`"), F.lit(0))
-                        .cast("long").alias("trips"))
-               for v in levels]
-    return wide.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+        return counts
+    grid = (counts.select(a).distinct()
+            .select(a, F.explode(F.array(*[F.lit(v).cast(b_type) for v in sorted(levels)])).alias(b)))
+    return (grid.join(counts, [a, b], "left")
+            .select(a, b, F.coalesce("trips", F.lit(0)).cast("long").alias("trips")))
 
 
 def chi_square(cells: DataFrame, a: str, b: str, count: str = "trips") -> DataFrame:
