@@ -9,7 +9,7 @@ de-duplication shuffle runs once per dataset.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareflow import schemas
@@ -131,6 +131,17 @@ def weekend_route(trips: DataFrame) -> DataFrame:
     return counts.orderBy(F.col("n").desc(), F.col("route").asc_nulls_last()).limit(1).select("route")
 
 
+def weekend_route_ranking(trips: DataFrame) -> DataFrame:
+    """Every weekend route with its trips and rank (1 + routes with more trips; ties share).
+
+    The ranking window runs over one row per distinct route, never over trips.
+    """
+    counts = (trips.where(F.col("is_weekend") == 1).groupBy("route")
+              .agg(F.count(F.lit(1)).alias("trips")))
+    w = Window.orderBy(F.col("trips").desc())
+    return counts.select("route", "trips", F.rank().over(w).cast("int").alias("route_rank"))
+
+
 # ---------------------------------------------------------------- jobs (spark, data_dir)
 
 def yellow_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,6 +189,10 @@ def yellow_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_counts(yellow_features(spark, data_dir))
 
 
+def yellow_route_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weekend_route_ranking(yellow_features(spark, data_dir))
+
+
 def yellow_weekend_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekend_route(yellow_features(spark, data_dir))
 
@@ -258,3 +273,6 @@ UNION ALL SELECT 'yellow_trip_records', 'whole_row',
   (SELECT count(*) FROM y) - (SELECT count(*) FROM (SELECT DISTINCT * FROM y))
 UNION ALL SELECT 'yellow_trip_records', 'trip_key',
   (SELECT count(*) FROM y) - (SELECT count(*) FROM (SELECT DISTINCT {", ".join(schemas.YELLOW_TRIP_KEY)} FROM y))"""
+YELLOW_ROUTE_RANKING_SQL = _W + """SELECT route, count(*) AS trips,
+  CAST(rank() OVER (ORDER BY count(*) DESC) AS INTEGER) AS route_rank
+FROM feat WHERE is_weekend = 1 GROUP BY route"""
