@@ -85,9 +85,16 @@ def value_pairs(df: DataFrame, cols: list[str], keep_nulls: bool = False,
 
 
 def _named(df: DataFrame, result: DataFrame, cols: list[str], how: str = "left") -> DataFrame:
-    """Attach ``column_name`` to a small result keyed by column position ``k``."""
+    """Attach ``column_name`` to a result keyed by column position ``k``.
+
+    ``left`` keeps every column and is used for per-column results (one row per
+    column, so broadcasting them is bounded); ``inner`` broadcasts the name list
+    itself, for results that grow with the number of distinct values.
+    """
     names = df.sparkSession.createDataFrame([(i, c) for i, c in enumerate(cols)],
                                             "k int, column_name string")
+    if how == "inner":
+        return result.join(F.broadcast(names), "k", "inner")
     return names.join(F.broadcast(result), "k", how)
 
 
@@ -322,7 +329,7 @@ def chi_square(cells: DataFrame, a: str, b: str, count: str = "trips") -> DataFr
     dims = cells.agg(F.count_distinct(a).alias("ra"), F.count_distinct(b).alias("cb"),
                      F.sum(count).alias("n")).first()
     dof = (dims["ra"] - 1) * (dims["cb"] - 1) if dims["ra"] else 0
-    expected = (cells.join(F.broadcast(rows), a).join(F.broadcast(colt), b)
+    expected = (cells.join(rows, a).join(colt, b)
                 .withColumn("__e", F.col("__rt") * F.col("__ct") / F.lit(dims["n"] or 1))
                 .withColumn("__dof", F.lit(dof).cast("long")))
     diff = F.abs(F.col(count) - F.col("__e"))
