@@ -422,11 +422,19 @@ def green_clean_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def green_clean_extended(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extended recipe's table, stored as Parquet and CSV and reused on later runs."""
+    out = f"{dataset_store(spark, data_dir)}/green_clean_extended"
+    if fs.is_committed(spark, f"{out}/trips_csv"):
+        return spark.read.parquet(f"{out}/trips")
     tables = TripTables(spark, data_dir)
-    return clean_green_extended(spark, tables.green_raw(), tables.gazetteer())
+    trips = sinks.materialize(spark, clean_green_extended(spark, tables.green_raw(), tables.gazetteer()),
+                              f"{out}/trips")
+    sinks.sink_csv(trips, f"{out}/trips_csv")
+    return trips
 
 
 def green_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardized duration, distance, fare and total of the stored extended table (not saved)."""
     return standardized_features(green_clean_extended(spark, data_dir))
 
 
