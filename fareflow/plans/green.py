@@ -248,18 +248,28 @@ def fit_cleaning(spark: SparkSession, normalized: DataFrame, work_dir: str | Non
     return fitted, dictionary, fitted_statistics(fitted)
 
 
+def stored_fit(spark: SparkSession, work_dir: str):
+    """A fit stored by an earlier run in ``work_dir`` (fitting table, dictionary, statistics), or None."""
+    fitted = sinks.stored_parquet(spark, f"{work_dir}/_fitted")
+    dictionary = sinks.stored_parquet(spark, f"{work_dir}/_dictionary")
+    if fitted is None or dictionary is None:
+        return None
+    return fitted, dictionary, fitted_statistics(fitted)
+
+
 def clean_green(spark: SparkSession, raw: DataFrame, gazetteer: DataFrame,
                 coordinates: bool = True, work_dir: str | None = None,
-                carry: list[str] | None = None) -> GreenClean:
+                carry: list[str] | None = None, fit=None) -> GreenClean:
     """The canonical cleaning recipe over raw green trips (see module docstring).
 
     ``coordinates=False`` leaves out the four coordinate columns (the staged
     load adds them later from the location cache).  ``work_dir`` stores the
     small fitted tables; without it they are checkpointed.  ``carry`` names
     extra input columns passed through unchanged after the trip columns.
+    ``fit`` reuses an earlier fit of the same raw trips (see :func:`stored_fit`).
     """
     normalized = normalize_green(raw)
-    fitted, dictionary, stats = fit_cleaning(spark, normalized, work_dir)
+    fitted, dictionary, stats = fit if fit is not None else fit_cleaning(spark, normalized, work_dir)
     lookup = encoding.append_lookup(dictionary, encoding.lookup_rows(spark, IMPUTATION_LOG_ROWS))
 
     typed = typed_rows(with_parsed_times(normalized), carry)
@@ -362,7 +372,7 @@ def standardized_features(extended: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- audit
 
-def clean_audit(spark: SparkSession, raw: DataFrame, gazetteer: DataFrame) -> DataFrame:
+def clean_audit(spark: SparkSession, raw: DataFrame, gazetteer: DataFrame, fit=None) -> DataFrame:
     """Per raw column: nulls before and after cleaning and how many values changed.
 
     Each trip is paired with its own clean row by carrying the raw values
@@ -372,7 +382,7 @@ def clean_audit(spark: SparkSession, raw: DataFrame, gazetteer: DataFrame) -> Da
     carried = [f"__raw_{c}" for c in schemas.GREEN_COLUMNS]
     normalized = normalize_green(raw)
     with_raw = normalized.withColumns({f"__raw_{c}": F.col(c) for c in schemas.GREEN_COLUMNS})
-    paired = clean_green(spark, with_raw, gazetteer, carry=carried).trips
+    paired = clean_green(spark, with_raw, gazetteer, carry=carried, fit=fit).trips
     aggs = []
     for i, c in enumerate(schemas.GREEN_COLUMNS):
         before = F.col(f"__raw_{c}")
@@ -417,7 +427,8 @@ def green_location_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def green_clean_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaning audit, stored beside the clean table."""
     tables = TripTables(spark, data_dir)
-    audit = clean_audit(spark, tables.green_raw(), tables.gazetteer())
+    fit = stored_fit(spark, clean_store(spark, data_dir)) if green_clean_is_stored(spark, data_dir) else None
+    audit = clean_audit(spark, tables.green_raw(), tables.gazetteer(), fit=fit)
     return sinks.materialize(spark, audit, f"{dataset_store(spark, data_dir)}/green_clean_audit")
 
 
