@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fareflow.functions.stats import (approx_quantiles, chi_square_upper_tail,
-                                      corrected_skewness, exact_quantiles, pearson)
+                                      corrected_skewness, exact_quantiles)
 
 
 def _unpivot_struct(row_df: DataFrame, entries: list[Column]) -> DataFrame:

@@ -24,23 +24,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a completed Spark write (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
-
-
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    fs, hsrc = _fs_path(spark, src)
-    _, hdst = _fs_path(spark, dst)
-    return bool(fs.rename(hsrc, hdst))
-
-
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created itself in the same run (staging output)."""
-    fs, hpath = _fs_path(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    fs, hpath = _fs_path(spark, path)
-    if not fs.exists(hpath):
-        return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(hpath))

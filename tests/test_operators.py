@@ -310,3 +310,13 @@ def test_parse_time_is_strict(spark):
                                 ("2018-08-01",), (None,)], "s string")
     assert [r[0] for r in df.select(tf.parse_time("s")).collect()] == \
         [dt.datetime(2018, 8, 1, 5, 3, 2), None, None, None, None]
+
+
+def test_pearson_column_matches_the_matrix(spark):
+    from fareflow.functions.stats import pearson
+    df = spark.createDataFrame([(1.0, 2.0), (2.0, 4.1), (3.0, 5.9), (None, 1.0)], "a double, b double")
+    single = df.agg(pearson("a", "b").alias("r")).first().r
+    matrix = {(x.column_a, x.column_b): x.r for x in profiling.correlation_matrix(df, ["a", "b"]).collect()}
+    assert single == pytest.approx(matrix[("a", "b")])
+    assert spark.createDataFrame([(1.0, 5.0), (2.0, 5.0)], "a double, b double") \
+        .agg(pearson("a", "b").alias("r")).first().r is None
