@@ -82,17 +82,22 @@ def ingest_green(spark: SparkSession, raw: DataFrame, out_dir: str) -> tuple[Dat
     original text times) and leaves the other's null.  Returns the typed rows
     and the quarantine as read back from storage.
     """
+    sinks.sink_parquet(ingest_rows(raw), out_dir, partition_by=["status"])
+    return read_ingested(spark, out_dir)
+
+
+def ingest_rows(raw: DataFrame) -> DataFrame:
+    """Raw rows as the ingest stores them: typed times where both parse (``status`` typed),
+    else the original text times in ``raw_*`` columns (``status`` quarantine)."""
     parsed = with_parsed_times(normalize_green(raw))
     ok = F.col(OK)
-    staged = parsed.select(
+    return parsed.select(
         *[F.when(ok, F.col(_PARSED[c])).alias(c) if c in _PARSED else F.col(c)
           for c in schemas.GREEN_COLUMNS],
         F.when(~ok, F.col("pickup_datetime")).alias("raw_pickup_datetime"),
         F.when(~ok, F.col("dropoff_datetime")).alias("raw_dropoff_datetime"),
         F.when(ok, F.lit("typed")).otherwise(F.lit("quarantine")).alias("status"),
     )
-    sinks.sink_parquet(staged, out_dir, partition_by=["status"])
-    return read_ingested(spark, out_dir)
 
 
 def read_ingested(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -24,3 +24,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a completed Spark write (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists and is a single file rather than a folder."""
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())

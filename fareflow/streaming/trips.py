@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from fareflow import schemas
 from fareflow.operators.relational import normalize_columns
-from fareflow.plans.green import normalize_green, with_parsed_times, OK
+from fareflow.plans.green import ingest_rows
 from fareflow.session import dataset_store
 from fareflow.sources import fs
 
@@ -39,19 +39,12 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.rstrip("/").endswith(".parquet") and not path.endswith("/") and _is_single_file(spark, path):
+    if fs.is_file(spark, path):
         folder, name = os.path.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
-def _is_single_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fsys = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fsys.exists(hpath) and fsys.getFileStatus(hpath).isFile())
-
-
 def _run(query_writer, stop_after_batches: int | None = None):
     """Start a query and wait until all available input is processed (or a batch limit)."""
     if stop_after_batches:
@@ -82,16 +75,7 @@ def ingest_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: st
                   max_files_per_trigger: int | None = 1,
                   stop_after_batches: int | None = None) -> None:
     """Stream raw green files into typed Parquet with a quarantine, exactly once."""
-    parsed = with_parsed_times(normalize_green(
-        file_stream(spark, source, schemas.GREEN_RAW_SCHEMA, max_files_per_trigger)))
-    ok = F.col(OK)
-    staged = parsed.select(
-        *[F.when(ok, F.col("__pickup" if c == "pickup_datetime" else "__dropoff")).alias(c)
-          if c in schemas.GREEN_TIMES else F.col(c) for c in schemas.GREEN_COLUMNS],
-        F.when(~ok, F.col("pickup_datetime")).alias("raw_pickup_datetime"),
-        F.when(~ok, F.col("dropoff_datetime")).alias("raw_dropoff_datetime"),
-        F.when(ok, F.lit("typed")).otherwise(F.lit("quarantine")).alias("status"),
-    )
+    staged = ingest_rows(file_stream(spark, source, schemas.GREEN_RAW_SCHEMA, max_files_per_trigger))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (batch.write.mode("overwrite").option("compression", "snappy").partitionBy("status")
