@@ -16,18 +16,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+# Session setting that overrides the row bound for broadcasting a dimension.
+MAX_BROADCAST_ROWS_CONF = "fareflow.broadcast.maxRows"
 DEFAULT_SALT_BUCKETS = 64
 _SALT = "__salt"
 
 
-def broadcastable(dim: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
-    """Whether ``dim`` has at most ``max_rows`` rows (counted behind a limit)."""
+def max_broadcast_rows(dim: DataFrame) -> int:
+    setting = dim.sparkSession.conf.get(MAX_BROADCAST_ROWS_CONF, None)
+    return int(setting) if setting is not None else DEFAULT_MAX_BROADCAST_ROWS
+
+
+def broadcastable(dim: DataFrame, max_rows: int | None = None) -> bool:
+    """Whether ``dim`` has at most ``max_rows`` rows (counted behind a limit).
+
+    The bound defaults to the session setting ``fareflow.broadcast.maxRows``,
+    else one million rows.
+    """
+    max_rows = max_broadcast_rows(dim) if max_rows is None else max_rows
     return dim.limit(max_rows + 1).count() <= max_rows
 
 
 def lookup_join(fact: DataFrame, dim: DataFrame, left_on, right_on=None, how: str = "left",
                 null_safe: bool = False,
-                max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                max_rows: int | None = None,
                 salt_buckets: int = DEFAULT_SALT_BUCKETS,
                 small: bool | None = None) -> DataFrame:
     """Join ``fact`` to dimension ``dim``; ``how`` is left, inner or left_anti.
@@ -47,7 +59,7 @@ def lookup_join(fact: DataFrame, dim: DataFrame, left_on, right_on=None, how: st
         eq = (fact[lk].eqNullSafe(d[renamed[rk]]) if null_safe else fact[lk] == d[renamed[rk]])
         cond = eq if cond is None else cond & eq
     if small is None:
-        small = broadcastable(dim, max_broadcast_rows)
+        small = broadcastable(dim, max_rows)
     if small:
         joined = fact.join(F.broadcast(d), cond, how)
     else:

@@ -131,3 +131,18 @@ def test_distinct_counts_match_python(spark, values):
     got = profiling.distinct_counts(df).first().distinct_values
     assert got == len({v for v in values if v is not None})
     assert df.where(F.col("v").isNotNull()).count() == sum(v is not None for v in values)
+
+
+def test_clean_is_unchanged_when_lookups_take_the_salted_path(spark, sf0001):
+    tables = TripTables(spark, sf0001)
+    raw = tables.green_raw()
+    expected = green.clean_green(spark, raw, tables.gazetteer()).trips
+    expected_rows = rows_of(expected.toPandas())
+    spark.conf.set("fareflow.broadcast.maxRows", "0")
+    try:
+        salted = green.clean_green(spark, raw, tables.gazetteer()).trips
+        plan = physical_plan(salted)
+        assert "xxhash64" in plan
+        assert rows_of(salted.toPandas()) == expected_rows
+    finally:
+        spark.conf.unset("fareflow.broadcast.maxRows")
