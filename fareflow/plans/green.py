@@ -317,7 +317,7 @@ def green_clean_stored(spark: SparkSession, data_dir: str) -> GreenClean:
         return GreenClean(spark.read.parquet(f"{out}/trips"), spark.read.parquet(f"{out}/lookup"),
                           spark.read.parquet(f"{out}/locations"))
     tables = TripTables(spark, data_dir)
-    result = clean_green(spark, tables.green_raw(), tables.gazetteer(), work_dir=out)
+    result = clean_green(spark, tables.green_raw(spread=True), tables.gazetteer(), work_dir=out)
     lookup = sinks.materialize(spark, result.lookup, f"{out}/lookup")
     sinks.sink_csv(lookup, f"{out}/lookup_csv")
     sinks.sink_csv(result.locations, f"{out}/locations_csv")
@@ -433,7 +433,7 @@ def green_clean_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaning audit, stored beside the clean table."""
     tables = TripTables(spark, data_dir)
     fit = stored_fit(spark, clean_store(spark, data_dir)) if green_clean_is_stored(spark, data_dir) else None
-    audit = clean_audit(spark, tables.green_raw(), tables.gazetteer(), fit=fit)
+    audit = clean_audit(spark, tables.green_raw(spread=True), tables.gazetteer(), fit=fit)
     return sinks.materialize(spark, audit, f"{dataset_store(spark, data_dir)}/green_clean_audit")
 
 
@@ -443,7 +443,7 @@ def green_clean_extended(spark: SparkSession, data_dir: str) -> DataFrame:
     if fs.is_committed(spark, f"{out}/trips_csv"):
         return spark.read.parquet(f"{out}/trips")
     tables = TripTables(spark, data_dir)
-    trips = sinks.materialize(spark, clean_green_extended(spark, tables.green_raw(), tables.gazetteer()),
+    trips = sinks.materialize(spark, clean_green_extended(spark, tables.green_raw(spread=True), tables.gazetteer()),
                               f"{out}/trips")
     sinks.sink_csv(trips, f"{out}/trips_csv")
     return trips

@@ -58,7 +58,7 @@ def yellow_store(spark: SparkSession, data_dir: str) -> str:
 def yellow_dedup_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """The de-duplicated yellow trips, stored for the later steps."""
     def build() -> DataFrame:
-        return dedup_yellow(normalize_yellow(TripTables(spark, data_dir).yellow_raw()))
+        return dedup_yellow(normalize_yellow(TripTables(spark, data_dir).yellow_raw(spread=True)))
     return sinks.reuse_or_build(spark, f"{yellow_store(spark, data_dir)}/dedup", build)
 
 

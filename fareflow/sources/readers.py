@@ -53,6 +53,24 @@ def scan_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return scan_parquet(spark, path, schema)
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than half the cores over all cores.
+
+    A file with few row groups cannot be split further, so its scan runs in a
+    handful of tasks however many cores there are.  A round-robin repartition
+    then lets the per-row work use every core; column pruning and filters still
+    reach the scan below it.  Large inputs already split into many tasks and
+    are left as they are.  Worth it for multi-stage pipelines with heavy
+    per-row work (cleaning, encoding, writing), not for single aggregates,
+    whose partial aggregation is already cheap per task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    parts = df.rdd.getNumPartitions()
+    if parts * 2 < cores:
+        return df.repartition(cores)
+    return df
+
+
 class TripTables:
     """The four input tables of one dataset folder.
 
@@ -68,11 +86,14 @@ class TripTables:
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}{self.suffix}"
 
-    def green_raw(self) -> DataFrame:
-        return scan_table(self.spark, self.path("green_trip_records"), schemas.GREEN_RAW_SCHEMA)
+    def green_raw(self, spread: bool = False) -> DataFrame:
+        """Raw green trips; ``spread`` for jobs with heavy per-row work (see :func:`spread_small_input`)."""
+        df = scan_table(self.spark, self.path("green_trip_records"), schemas.GREEN_RAW_SCHEMA)
+        return spread_small_input(df) if spread else df
 
-    def yellow_raw(self) -> DataFrame:
-        return scan_table(self.spark, self.path("yellow_trip_records"), schemas.YELLOW_RAW_SCHEMA)
+    def yellow_raw(self, spread: bool = False) -> DataFrame:
+        df = scan_table(self.spark, self.path("yellow_trip_records"), schemas.YELLOW_RAW_SCHEMA)
+        return spread_small_input(df) if spread else df
 
     def gazetteer(self) -> DataFrame:
         return scan_table(self.spark, self.path("zone_gazetteer"), schemas.GAZETTEER_SCHEMA)
