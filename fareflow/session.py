@@ -42,7 +42,11 @@ def build_session(app_name: str = "fareflow", master: str | None = None,
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, setting a local one if unset."""
+    """The shared checkpoint folder of the session.
+
+    Only a local-mode session without one gets a fresh local folder; any other
+    session must name a shared folder in ``spark.checkpoint.dir``.
+    """
     sc = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     current = sc.getCheckpointDir()
@@ -51,6 +55,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured
+    if not sc.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster; "
+                         "a machine-local folder would be lost with its executor")
     local = tempfile.mkdtemp(prefix="fareflow-checkpoint-")
     sc.setCheckpointDir(local)
     return local
