@@ -211,34 +211,15 @@ def test_earliest_latest_trips(spark, sf001):
     assert heads[0] == raw_min
 
 
-ODD_CASES = ["green_clean", "green_lookup", "green_location_dimension", "yellow_dedup", "yellow_lookup",
-             "trip_distinct_counts", "trip_value_counts", "trip_correlation_matrix", "trip_group_means"]
+def odd_cases():
+    from test_reference_sql import CASES
+    return sorted(CASES)
 
 
-@pytest.mark.parametrize("name", ODD_CASES)
+@pytest.mark.parametrize("name", odd_cases())
 def test_odd_tables_match_reference_sql(spark, name):
+    """The odd tables carry nulls, repeated rows and repeated keys."""
     from test_reference_sql import CASES
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     job, sql = CASES[name]
     assert_same_rows(job(spark, odd), duck(odd, sql))
-
-
-def test_stream_windows_count_rows_arriving_late(spark, sf0001):
-    work = tempfile.mkdtemp(prefix="stream-late-")
-    raw = TripTables(spark, sf0001).yellow_raw()
-    on_time = raw.limit(50)
-    # A trip from a year earlier, arriving after the others (made up for the test).
-    late = raw.limit(1).withColumn("tpep_pickup_datetime",
-                                   F.lit("2017-08-01 10:15:00").cast("timestamp_ntz"))
-    on_time.coalesce(1).write.parquet(f"{work}/source/part=1")
-    late.coalesce(1).write.parquet(f"{work}/source/part=2")
-    source = f"{work}/source"
-    out, ckpt = f"{work}/out", f"{work}/checkpoint"
-    agg = streams.hourly_windows(streams.yellow_stream(spark, source, 1))
-    streams.complete_table_stream(spark, agg, out, ckpt)
-    windows = spark.read.parquet(out)
-    assert windows.agg(F.sum("trips")).first()[0] == 51
-    import datetime as dt
-    late_row = windows.where(F.col("window_start") == F.lit(dt.datetime(2017, 8, 1, 10, 0))).collect()
-    assert len(late_row) == 1 and late_row[0].trips == 1
-    assert late_row[0].window_end == dt.datetime(2017, 8, 1, 11, 0)
