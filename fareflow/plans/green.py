@@ -342,7 +342,7 @@ def green_location_dimension_stored(spark: SparkSession, data_dir: str) -> DataF
 # ---------------------------------------------------------------- extended recipe
 
 def clean_green_extended(spark: SparkSession, raw: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """The longer notebook recipe: the canonical one plus whole-row de-duplication first,
+    """The extended cleaning recipe: the canonical one plus whole-row de-duplication first,
     integer passenger counts, 111 passengers read as 1, stray extra values 0.2 and 0.02
     read as 0, distance capped at 19 miles, and one-hot vendor and store-and-forward flags.
     """
