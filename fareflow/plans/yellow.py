@@ -9,12 +9,13 @@ de-duplication shuffle runs once per dataset.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow import schemas
 from fareflow.functions import time as tf
 from fareflow.operators import cleaning, encoding, profiling, relational
+from fareflow.operators.ranking import ranked
 from fareflow.session import dataset_store
 from fareflow.sources import fs, sinks
 from fareflow.sources.readers import TripTables
@@ -134,12 +135,12 @@ def weekend_route(trips: DataFrame) -> DataFrame:
 def weekend_route_ranking(trips: DataFrame) -> DataFrame:
     """Every weekend route with its trips and rank (1 + routes with more trips; ties share).
 
-    The ranking window runs over one row per distinct route, never over trips.
+    The ranking runs over one row per distinct route, never over trips.
     """
     counts = (trips.where(F.col("is_weekend") == 1).groupBy("route")
               .agg(F.count(F.lit(1)).alias("trips")))
-    w = Window.orderBy(F.col("trips").desc())
-    return counts.select("route", "trips", F.rank().over(w).cast("int").alias("route_rank"))
+    return ranked(counts, [F.col("trips").desc()], "route_rank", kind="rank") \
+        .select("route", "trips", "route_rank")
 
 
 # ---------------------------------------------------------------- jobs (spark, data_dir)

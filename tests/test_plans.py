@@ -146,3 +146,37 @@ def test_clean_is_unchanged_when_lookups_take_the_salted_path(spark, sf0001):
         assert rows_of(salted.toPandas()) == expected_rows
     finally:
         spark.conf.unset("fareflow.broadcast.maxRows")
+
+
+@PROPERTY
+@given(st.lists(st.tuples(st.sampled_from(["f1", "f2", None]), st.integers(0, 6),
+                          st.one_of(st.none(), st.sampled_from(["a", "b", "c", "d"]))),
+                min_size=1, max_size=60),
+       st.sampled_from(["row_number", "rank"]))
+def test_ranked_by_ranges_equals_single_task_window(spark, rows, kind):
+    from fareflow.operators.ranking import ranked
+    df = spark.createDataFrame(rows, "g string, n int, v string").distinct() if kind == "row_number" \
+        else spark.createDataFrame(rows, "g string, n int, v string")
+    order = [F.col("n").desc(), F.col("v").asc_nulls_last()] if kind == "row_number" else [F.col("n").desc()]
+    one = ranked(df, order, "r", within=["g"], kind=kind, max_rows=10**9)
+    many = ranked(df, order, "r", within=["g"], kind=kind, max_rows=0)
+    key = lambda r: (str(r.g), r.n, str(r.v), r.r)
+    if kind == "row_number":
+        assert sorted(map(key, one.collect())) == sorted(map(key, many.collect()))
+    else:
+        assert sorted(key(r) for r in one.collect()) == sorted(key(r) for r in many.collect())
+    overall = ranked(df, order, "r", kind=kind, max_rows=0).collect()
+    assert sorted(r.r for r in overall) == sorted(r.r for r in ranked(df, order, "r", kind=kind,
+                                                                      max_rows=10**9).collect())
+
+
+def test_dictionaries_are_unchanged_on_the_range_path(spark, sf0001):
+    tables = TripTables(spark, sf0001)
+    raw = tables.green_raw()
+    expected = rows_of(green.clean_green(spark, raw, tables.gazetteer()).lookup.toPandas())
+    spark.conf.set("fareflow.rank.singleTaskMaxRows", "0")
+    try:
+        got = rows_of(green.clean_green(spark, raw, tables.gazetteer()).lookup.toPandas())
+    finally:
+        spark.conf.unset("fareflow.rank.singleTaskMaxRows")
+    assert got == expected
