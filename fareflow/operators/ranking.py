@@ -34,6 +34,10 @@ def ranked(df: DataFrame, order: list[Column], name: str, within: list[str] | No
     within = list(within or [])
     fn = F.row_number() if kind == "row_number" else F.rank()
     bound = _single_task_rows(df) if max_rows is None else max_rows
+    # The input (distinct values or group aggregates) is computed once and kept,
+    # so checking its size does not compute it a second time.
+    checkpoint_dir(df.sparkSession)
+    df = df.checkpoint()
     if df.limit(bound + 1).count() <= bound:
         w = Window.partitionBy(*within).orderBy(*order) if within else Window.orderBy(*order)
         return df.withColumn(name, fn.over(w))
