@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck, rows_of
+from conftest import assert_same_rows, data_root, duck, rows_of
 from fareflow import schemas
 from fareflow.plans import green, green_profile, green_questions, staged, yellow
 from fareflow.sources import jdbc
@@ -220,6 +220,6 @@ def odd_cases():
 def test_odd_tables_match_reference_sql(spark, name):
     """The odd tables carry nulls, repeated rows and repeated keys."""
     from test_reference_sql import CASES
-    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    odd = os.path.join(data_root(), "odd")
     job, sql = CASES[name]
     assert_same_rows(job(spark, odd), duck(odd, sql))
