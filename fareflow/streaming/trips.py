@@ -18,6 +18,7 @@ query resumes where it left off:
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,9 +65,21 @@ def _run(query_writer, stop_after_batches: int | None = None):
     return q
 
 
-def _use_rocksdb_state(spark: SparkSession) -> None:
-    if not spark.conf.get(STATE_PROVIDER_CONF, None):
-        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+@contextmanager
+def _rocksdb_state(spark: SparkSession):
+    """Use the RocksDB state store for queries started inside, unless the session names one.
+
+    A query records its provider in its checkpoint when it starts, so the
+    session setting is put back as soon as the query is running.
+    """
+    if spark.conf.get(STATE_PROVIDER_CONF, None):
+        yield
+        return
+    spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_PROVIDER_CONF)
 
 
 # ---------------------------------------------------------------- ingest
@@ -115,25 +128,24 @@ def yellow_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
 def dedup_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                  max_files_per_trigger: int | None = 1, stop_after_batches: int | None = None) -> None:
     """Keep the first row to arrive for each trip key; no key is dropped for being late."""
-    _use_rocksdb_state(spark)
     trips = normalize_columns(yellow_stream(spark, source, max_files_per_trigger))
     deduped = trips.dropDuplicates(schemas.YELLOW_TRIP_KEY)
     writer = (deduped.writeStream.format("parquet").outputMode("append")
               .option("path", out_dir).option("checkpointLocation", checkpoint))
-    _run(writer, stop_after_batches)
+    with _rocksdb_state(spark):
+        _run(writer, stop_after_batches)
 
 
 def complete_table_stream(spark: SparkSession, aggregated: DataFrame, out_dir: str,
                           checkpoint: str, stop_after_batches: int | None = None) -> None:
     """Run an aggregate in complete mode; every batch overwrites the stored result."""
-    _use_rocksdb_state(spark)
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out_dir)
 
     writer = (aggregated.writeStream.outputMode("complete").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
-    _run(writer, stop_after_batches)
+    with _rocksdb_state(spark):
+        _run(writer, stop_after_batches)
 
 
 def pickups_per_hour_counts(trips: DataFrame) -> DataFrame:
