@@ -138,11 +138,15 @@ def test_approximate_profiles_stay_within_bounds(spark, sf001):
     for c, n in exact.items():
         assert abs(approx[c] - n) <= 0.05 * n, (c, n, approx[c])
     raw = green_profile.raw_green(spark, sf001)
-    for r in green_profile.approx_quantiles(spark, sf001).collect():
-        values = raw.select(r.column_name).where(F.col(r.column_name).isNotNull())
-        n = values.count()
-        below = values.where(F.col(r.column_name) < r.value).count()
-        at_most = values.where(F.col(r.column_name) <= r.value).count()
+    answers = green_profile.approx_quantiles(spark, sf001).collect()
+    checks = []
+    for i, r in enumerate(answers):
+        x = F.col(r.column_name)
+        checks += [F.count(x).alias(f"n{i}"), F.count_if(x < r.value).alias(f"b{i}"),
+                   F.count_if(x <= r.value).alias(f"a{i}")]
+    got = raw.agg(*checks).first()
+    for i, r in enumerate(answers):
+        n, below, at_most = got[f"n{i}"], got[f"b{i}"], got[f"a{i}"]
         assert below <= r.quantile * n + 0.001 * n and at_most >= r.quantile * n - 0.001 * n, r
 
 
