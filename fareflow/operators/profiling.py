@@ -169,7 +169,7 @@ def null_percentages(df: DataFrame) -> DataFrame:
     row = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"__z{i}") for i, c in enumerate(df.columns)],
                  F.count(F.lit(1)).alias("__rows"))
     entries = [F.struct(F.lit(c).alias("column_name"),
-                        (F.lit(100.0) * F.col(f"__z{i}") / F.col("__rows")).alias("null_percent"),
+                        F.try_divide(F.lit(100.0) * F.col(f"__z{i}"), F.col("__rows")).alias("null_percent"),
                         F.col(f"__z{i}").alias("__nulls"))
                for i, c in enumerate(df.columns)]
     return _unpivot_struct(row, entries).where(F.col("__nulls") > 0).drop("__nulls")

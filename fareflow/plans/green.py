@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fareflow import schemas
 from fareflow.functions import time as tf
@@ -100,8 +101,18 @@ def ingest_rows(raw: DataFrame) -> DataFrame:
     )
 
 
+def ingest_stored_schema() -> T.StructType:
+    """Columns of the stored ingest output: typed trips, the raw text times, and ``status``."""
+    typed = [T.StructField(c, schemas.TS if c in schemas.GREEN_TIMES else f.dataType)
+             for c, f in zip(schemas.GREEN_COLUMNS, schemas.GREEN_RAW_SCHEMA.fields)]
+    return T.StructType(typed + [T.StructField("raw_pickup_datetime", T.StringType()),
+                                 T.StructField("raw_dropoff_datetime", T.StringType()),
+                                 T.StructField("status", T.StringType())])
+
+
 def read_ingested(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    stored = spark.read.parquet(out_dir)
+    # The schema is given, so an ingest that stored no rows reads as empty.
+    stored = spark.read.schema(ingest_stored_schema()).parquet(out_dir)
     typed = stored.where(F.col("status") == "typed").select(*schemas.GREEN_COLUMNS)
     quarantine = stored.where(F.col("status") == "quarantine").select(*[
         F.col(f"raw_{c}").alias(c) if c in schemas.GREEN_TIMES else F.col(c)

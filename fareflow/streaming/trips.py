@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from fareflow import schemas
 from fareflow.operators.relational import normalize_columns
-from fareflow.plans.green import ingest_rows
+from fareflow.plans.green import ingest_rows, ingest_stored_schema
 from fareflow.session import dataset_store
 from fareflow.sources import fs
 
@@ -100,10 +100,12 @@ def ingest_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: st
 
 def read_ingest_output(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Typed rows and quarantined rows written by :func:`ingest_stream`."""
+    stored_schema = T.StructType(ingest_stored_schema().fields + [T.StructField("batch", T.LongType())])
     if not fs.path_exists(spark, out_dir):
-        empty_typed = spark.createDataFrame([], _typed_schema())
-        return empty_typed, spark.createDataFrame([], schemas.GREEN_RAW_SCHEMA).toDF(*schemas.GREEN_COLUMNS)
-    stored = spark.read.option("basePath", out_dir).parquet(out_dir)
+        stored = spark.createDataFrame([], stored_schema)
+    else:
+        # The schema is given, so batches that wrote no rows (no data files) read as empty.
+        stored = spark.read.schema(stored_schema).option("basePath", out_dir).parquet(out_dir)
     typed = stored.where(F.col("status") == "typed").select(*schemas.GREEN_COLUMNS)
     quarantine = stored.where(F.col("status") == "quarantine").select(*[
         F.col(f"raw_{c}").alias(c) if c in schemas.GREEN_TIMES else F.col(c)
@@ -111,14 +113,6 @@ def read_ingest_output(spark: SparkSession, out_dir: str) -> tuple[DataFrame, Da
     return typed, quarantine
 
 
-def _typed_schema() -> T.StructType:
-    fields = []
-    for f, name in zip(schemas.GREEN_RAW_SCHEMA.fields, schemas.GREEN_COLUMNS):
-        dtype = schemas.TS if name in schemas.GREEN_TIMES else f.dataType
-        fields.append(T.StructField(name, dtype))
-    return T.StructType(fields)
-
-
 # ---------------------------------------------------------------- yellow streams
 
 def yellow_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = 1) -> DataFrame:
