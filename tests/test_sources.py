@@ -70,3 +70,17 @@ def test_cli_runs_a_job(spark, sf0001, capsys):
     assert spark.read.parquet(out).count() > 0
     jobs.main(["--list"])
     assert "green_fare_by_payment" in capsys.readouterr().out
+
+
+def test_unparseable_pickups_count_under_a_null_month(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="months-")
+    tables = TripTables(spark, sf0001)
+    raw = tables.green_raw()
+    # Two rows with made-up malformed pickup text.
+    bad = raw.limit(2).withColumn("lpep_pickup_datetime", F.lit("31/08/2018 10:00"))
+    raw.unionByName(bad).coalesce(1).write.parquet(f"{folder}/green_trip_records.parquet")
+    from fareflow.plans import green_profile
+    months = {r.pickup_month: r.trips for r in green_profile.green_pickup_month_counts(spark, folder).collect()}
+    assert months[None] == 2
+    assert sum(months.values()) == raw.count() + 2
+    assert all(m is None or (len(m) == 7 and m[4] == "-") for m in months)
