@@ -175,3 +175,13 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     return near_duplicate_groups(docs, 3, 85).withColumn(
         "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of each group (5-word shingles, 80% similar), the one with the smallest ``doc_id``.
+
+    Rows without a ``doc_id`` stay.  Of rows that repeat both ``doc_id`` and text one stays.
+    """
+    keep = F.bool_or(F.col("doc_id") == F.col("component_id"))
+    copies = near_duplicate_groups(docs).where("doc_id IS NOT NULL").groupBy("doc_id").agg(keep.alias("keep"))
+    return docs.join(copies.where("NOT keep"), "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
