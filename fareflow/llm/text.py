@@ -70,6 +70,13 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
             at = to
 
 
+def each_text(data: np.ndarray, offsets: np.ndarray) -> Iterator[str]:
+    """The texts of a block one by one."""
+    joined = data.tobytes()
+    for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
+        yield joined[start:end].decode("utf-8", "replace")
+
+
 def runs(member: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the longest runs of ``member`` positions; no run crosses a row offset."""
     edges = np.zeros(len(member) + 1, bool)
