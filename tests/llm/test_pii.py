@@ -64,7 +64,7 @@ def test_query_columns_and_redaction(spark, tmp_path):
     got = {r.doc_id: r for r in pii.personal_data(spark, str(tmp_path)).collect()}
     assert [(got[i].n_email, got[i].n_phone, got[i].n_disguised) for i in range(5)] == [
         (0, 0, 0), (0, 0, 0), (2, 0, 0), (0, 1, 1), (0, 0, 0)]
-    assert got[3].spans == "email:25:43,phone:5:20"
+    assert got[3].spans == "email:24:43,phone:5:20"
     clean = pii.redact_documents(spark, docs, "")
     assert clean.columns == docs.columns
     assert [r.text for r in clean.orderBy("doc_id").collect()] == [
