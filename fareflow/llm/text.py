@@ -51,15 +51,14 @@ SPACED = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
 ALPHANUMERIC = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
 
 
-def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
-                limit: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def text_blocks(batches: Iterator[pa.RecordBatch], limit: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of the batches with at most ``limit`` bytes of text each, or a single longer row.
 
     Yields the slice, the UTF-8 bytes of its texts end to end, and the offsets of
     its rows in them.  A null text is empty.
     """
     for batch in batches:
-        texts = pc.fill_null(batch.column(column), "").cast(pa.large_string())
+        texts = pc.fill_null(batch.column("text"), "").cast(pa.large_string())
         _, offsets, data = texts.buffers()
         offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
         data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
@@ -87,17 +86,16 @@ def runs(member: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.flatnonzero(starts), np.flatnonzero(ends) + 1
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
-                values: np.ndarray = BYTE_VALUES) -> np.ndarray:
-    """64-bit hashes of byte spans, equal for equal bytes wherever they stand."""
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of ranges of 64-bit values, equal for equal values wherever they stand."""
     global _powers
-    if len(_powers[0]) < len(data) + 1:
-        ones = np.ones(max(BLOCK_BYTES, len(data)) + 1, np.uint64)
+    if len(_powers[0]) < len(values) + 1:
+        ones = np.ones(max(BLOCK_BYTES, len(values)) + 1, np.uint64)
         up, down = ones * np.uint64(_BASE), ones * np.uint64(_INVERSE)
         up[0] = down[0] = 1
         _powers = np.cumprod(up), np.cumprod(down)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(values[data] * _powers[0][:len(data)], out=sums[1:])
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _powers[0][:len(values)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * _powers[1][starts])
 
 
@@ -105,7 +103,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, member: np.ndarray,
                 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Lower-cased words as hashes, their starts and ends, and the index of each row's first word."""
     starts, ends = runs(member[data], offsets)
-    return span_hashes(data, starts, ends), starts, ends, np.searchsorted(starts, offsets)
+    return range_hashes(BYTE_VALUES[data], starts, ends), starts, ends, np.searchsorted(starts, offsets)
 
 
 def shingles(words: np.ndarray, firsts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -126,11 +124,12 @@ def shingles(words: np.ndarray, firsts: np.ndarray, size: int) -> tuple[np.ndarr
 
 
 def with_results(docs: DataFrame, fields: str, compute: Callable, keep: list[str] | None = None,
-                 column: str = "text") -> DataFrame:
+                 also: tuple[str, ...] = ()) -> DataFrame:
     """The ``keep`` columns of ``docs`` (default: all) and those that ``compute`` gives for its texts.
 
     ``compute(data, offsets)`` gets a block of texts as :func:`text_blocks` yields
-    it and returns one array per column of ``fields`` (a DDL string).  A column of
+    it, then the columns ``also``, and returns one array per column of ``fields`` (a
+    DDL string).  A column of
     ``docs`` that has the name of a result, in any case, gives way to the result.
     """
     added = T.StructType.fromDDL(fields)
@@ -140,11 +139,12 @@ def with_results(docs: DataFrame, fields: str, compute: Callable, keep: list[str
     types = to_arrow_schema(added).types
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, data, offsets in text_blocks(batches, column):
-            results = [pa.array(r, t) for r, t in zip(compute(data, offsets), types, strict=True)]
+        for block, data, offsets in text_blocks(batches):
+            found = compute(data, offsets, *(block.column(c) for c in also))
+            results = [pa.array(r, t) for r, t in zip(found, types, strict=True)]
             yield pa.RecordBatch.from_arrays([block.column(n) for n in names] + results, [*names, *added.names])
 
-    return docs.select(*dict.fromkeys([*names, column])).mapInArrow(run, T.StructType([*kept, *added]))
+    return docs.select(*dict.fromkeys([*names, *also, "text"])).mapInArrow(run, T.StructType([*kept, *added]))
 
 
 def free_name(docs: DataFrame, name: str) -> str:
