@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fareflow.llm.graph import split_join
 from fareflow.llm.text import ALPHANUMERIC, mix, range_hashes, with_results, word_hashes
 
-#: Sentences in a run, and the words it must have so that stock phrases stay.
+#: A run is so many sentences, and more until it has so many words, so that stock phrases stay.
 RUN = 3
 LEAST_WORDS = 10
 #: A sentence also ends between two words for one in so many pairs of words, so that text without full stops has parts.
@@ -41,15 +41,19 @@ def sentences(data: np.ndarray, offsets: np.ndarray) -> tuple:
     return words, first, np.searchsorted(first, firsts), starts
 
 
+def run_ends(first: np.ndarray) -> np.ndarray:
+    """For each sentence the end (exclusive) of the run that begins there, past the text's end if the text is over."""
+    return np.maximum(np.arange(len(first) - 1) + RUN, np.searchsorted(first, first[:-1] + LEAST_WORDS))
+
+
 def _runs(data: np.ndarray, offsets: np.ndarray) -> list:
-    """Hashes of the runs that begin at each sentence (null: too short or seen before in the text), and the seen ones."""
+    """Hashes of the runs that begin at each sentence (null: the text ends first, or had the run before), and the seen ones."""
     words, first, texts, _ = sentences(data, offsets)
     rows = np.repeat(np.arange(len(offsets) - 1), np.diff(texts))
     begin = np.arange(len(rows))
-    end = begin + RUN
+    end = run_ends(first)
     whole = end <= texts[rows + 1]
     end = np.minimum(end, texts[rows + 1])
-    whole &= first[end] - first[begin] >= LEAST_WORDS
     hashes = range_hashes(words, first[begin], first[end])
     _, earliest = np.unique(np.where(whole, mix(hashes ^ mix(rows.astype(np.uint64))), 0), return_index=True)
     fresh = np.zeros(len(rows), bool)
@@ -67,9 +71,10 @@ def _cut(data: np.ndarray, offsets: np.ndarray, repeated: pa.Array) -> list:
     count = np.diff(texts)
     listed = pc.fill_null(pc.list_value_length(repeated), 0).to_numpy(zero_copy_only=False)
     at = np.asarray(pc.list_flatten(repeated), np.int64) + np.repeat(texts[:-1], listed)
-    gone = np.zeros(texts[-1] + 1, bool)
-    for k in range(RUN):
-        gone[at + k] = True
+    cover = np.zeros(texts[-1] + 1, np.int64)
+    np.add.at(cover, at, 1)
+    np.add.at(cover, run_ends(first)[at], -1)
+    gone = np.cumsum(cover) > 0
     begins = np.append(starts[first[:-1]], len(data))
     row_ends = np.repeat(offsets[1:], count)
     change = np.zeros(len(data) + 1, np.int32)
@@ -86,8 +91,8 @@ def _cut(data: np.ndarray, offsets: np.ndarray, repeated: pa.Array) -> list:
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and the columns ``n_sentences`` and ``n_removed``.
 
-    A passage is ``RUN`` consecutive sentences of ``LEAST_WORDS`` words or more; case
-    and punctuation do not count.  The document with the smallest ``doc_id`` keeps it,
+    A passage is ``RUN`` consecutive sentences or more with ``LEAST_WORDS`` words or more;
+    case and punctuation do not count.  The document with the smallest ``doc_id`` keeps it,
     once.  A null text becomes empty; a row without ``doc_id`` loses only what it
     repeats itself.
     """
