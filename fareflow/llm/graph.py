@@ -30,9 +30,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     checkpoint_dir(links.sparkSession)
     pairs = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("near")).where("node > near")
-    before = None
+    pairs, before = pairs.distinct().checkpoint(), None
     while True:
-        pairs = _hang_smaller(_hang_larger(pairs.distinct())).distinct().checkpoint()
+        pairs = _hang_smaller(_hang_larger(pairs)).distinct().checkpoint()
         now = pairs.agg(F.count("*"), F.sum(F.xxhash64("node", "near").cast("decimal(38,0)"))).first()
         if now == before:
             return pairs.withColumnRenamed("near", "component")
