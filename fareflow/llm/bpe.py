@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from fareflow.llm.text import default_tokenizer, with_results
 
 #: Entries that a task keeps of pieces and of token pairs it has seen.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 NEVER = sys.maxsize
 SPACE, LETTER, NUMBER, OTHER = range(4)
 

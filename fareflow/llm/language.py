@@ -59,7 +59,7 @@ def learn(docs: DataFrame, texts: int = TEXTS) -> LanguageFilter:
         F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) * F.col("count") < 1_000_000 * texts)
 
     def counted(batches):
-        for block, data, offsets in text_blocks(batches, 8_000_000):
+        for block, data, offsets in text_blocks(batches, 2_000_000):
             codes, rows = folded_characters(data, offsets)
             hashes, rows = ngram_hashes(codes, rows, SIZE, 32)
             names, which = np.unique(np.asarray(block.column("lang")).astype(str), return_inverse=True)
