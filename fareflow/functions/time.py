@@ -97,7 +97,8 @@ def week_of_month(ts) -> Column:
 
 def truncate_seconds(ts) -> Column:
     """Timestamp truncated to whole seconds, kept zone-less."""
-    return F.date_trunc("second", _c(ts)).cast("timestamp_ntz")
+    whole = _c(ts).cast("timestamp_ntz")
+    return whole - F.make_dt_interval(secs=F.date_part(F.lit("SECOND"), whole) % 1)
 
 
 def route_key(pickup, dropoff, sep: str = "+") -> Column:

@@ -138,18 +138,13 @@ def decode_labels(df: DataFrame, lookup: DataFrame, cols: list[str]) -> DataFram
     return out.select(*df.columns)
 
 
-def one_hot_encode(df: DataFrame, col: str, categories: list | None = None,
-                   max_categories: int = 1000) -> DataFrame:
+def one_hot_encode(df: DataFrame, col: str, categories: list | None = None) -> DataFrame:
     """Replace ``col`` with one 0/1 column ``<col>_<value>`` per category; null gives all zeros.
 
-    Categories are taken from the data (sorted) unless given; more than
-    ``max_categories`` distinct values is an error rather than a wide table.
+    Categories are taken from the data (sorted) unless given.  They become column
+    names, so they pass through the driver.
     """
     if categories is None:
-        found = (df.select(col).where(F.col(col).isNotNull()).distinct()
-                 .limit(max_categories + 1).collect())
-        if len(found) > max_categories:
-            raise ValueError(f"{col} has more than {max_categories} categories")
-        categories = sorted(r[0] for r in found)
+        categories = sorted(r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct().collect())
     flags = {f"{col}_{v}": F.col(col).eqNullSafe(F.lit(v)).cast("long") for v in categories}
     return df.withColumns(flags).drop(col)

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from fareflow.functions.stats import (approx_quantiles, chi_square_upper_tail,
                                       corrected_skewness, exact_quantiles)
+from fareflow.session import checkpoint_dir
 
 
 def _unpivot_struct(row_df: DataFrame, entries: list[Column]) -> DataFrame:
@@ -133,8 +134,8 @@ def key_candidates(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
 QUARTILES = [0.25, 0.5, 0.75]
 
 
-def describe_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
-    """count, mean, sample stddev, min, exact q25/q50/q75 and max per column.
+def describe_numeric(df: DataFrame, cols: list[str], probs: list[float] = QUARTILES) -> DataFrame:
+    """count, mean, sample stddev, min, exact quantiles (``q25`` for 0.25) and max per column.
 
     Moments come from one aggregate, quartiles from :func:`quantile_table`.
     """
@@ -151,11 +152,17 @@ def describe_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
                         F.col(f"hi{i}").cast("double").alias("max"))
                for i, c in enumerate(cols)]
     moments = _unpivot_struct(row, entries)
-    quarts = quantile_table(df, cols, QUARTILES)
+    quarts = quantile_table(df, cols, probs)
     out = quarts.join(F.broadcast(moments), "k")
     return out.orderBy("k").select("column_name", "count", "mean", "stddev", "min",
-                                   F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"),
-                                   F.col("q")[2].alias("q75"), "max")
+                                   *(F.col("q")[i].alias(f"q{round(100 * p)}") for i, p in enumerate(probs)), "max")
+
+
+def numeric_profile(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Nulls, summary and skewness per column: :func:`describe_numeric` and :func:`skewness` side by side."""
+    rows = df.count()
+    return (describe_numeric(df, cols).withColumn("nulls", F.lit(rows) - F.col("count"))
+            .join(F.broadcast(skewness(df, cols)), "column_name"))
 
 
 def null_fraction_row(df: DataFrame, scale: float = 1.0, lower_names: bool = True) -> DataFrame:
@@ -283,12 +290,13 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     sums = (long.where(x.isNotNull() & y.isNotNull())
             .groupBy("k").agg(F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
                               F.sum(x * y).alias("sxy"), F.sum(x * x).alias("sxx"),
-                              F.sum(y * y).alias("syy")))
+                              F.sum(y * y).alias("syy"),
+                              ((F.min(x) < F.max(x)) & (F.min(y) < F.max(y))).alias("varies")))
     n = F.col("n").cast("double")
     cxy = F.col("sxy") - F.col("sx") * F.col("sy") / n
     cxx = F.col("sxx") - F.col("sx") * F.col("sx") / n
     cyy = F.col("syy") - F.col("sy") * F.col("sy") / n
-    r = sums.select("k", F.when((n >= 2) & (cxx > 0) & (cyy > 0),
+    r = sums.select("k", F.when(F.col("varies") & (cxx > 0) & (cyy > 0),
                                 F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cxy / F.sqrt(cxx * cyy))))
                     .alias("r"))
     index = {p: k for k, p in enumerate(pairs)}
@@ -298,35 +306,34 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     return grid.join(F.broadcast(r), "k", "left").select("column_a", "column_b", "r")
 
 
-def contingency_table(df: DataFrame, a: str, b: str, max_levels: int = 10_000) -> DataFrame:
-    """Counts per pair of non-null values of ``a`` and ``b``, empty cells as 0 (long form).
+def contingency_table(df: DataFrame, a: str, b: str) -> DataFrame:
+    """Counts per pair of a non-null value of ``a`` and one of ``b``, empty cells as 0 (long form).
+
+    The rows are counted once, nulls included; levels and cells come from that small stored table.
+    """
+    checkpoint_dir(df.sparkSession)
+    return complete_cells(df.groupBy(a, b).agg(F.count(F.lit(1)).alias("trips")).checkpoint(), a, b)
+
+
+def complete_cells(counts: DataFrame, a: str, b: str) -> DataFrame:
+    """``trips`` for every pair of non-null levels, 0 where ``counts`` (a row per pair at most) has none.
 
-    Pairs are counted with a partial aggregate; the levels of ``b`` (at most
-    ``max_levels``, checked) are then laid out for every level of ``a`` with a
-    generator, so every cell of the table exists without a cross join.
+    The result is the product of both lists of levels, hence the cross join.
     """
-    pairs = df.select(a, b).where(F.col(a).isNotNull() & F.col(b).isNotNull())
-    levels = [r[0] for r in pairs.select(b).distinct().limit(max_levels + 1).collect()]
-    if len(levels) > max_levels:
-        raise ValueError(f"{b} has more than {max_levels} levels")
-    b_type = df.schema[b].dataType
-    counts = pairs.groupBy(a, b).agg(F.count(F.lit(1)).alias("trips"))
-    if not levels:
-        return counts
-    grid = (counts.select(a).distinct()
-            .select(a, F.explode(F.array(*[F.lit(v).cast(b_type) for v in sorted(levels)])).alias(b)))
-    return (grid.join(counts, [a, b], "left")
+    levels = [counts.select(c).where(F.col(c).isNotNull()).distinct() for c in (a, b)]
+    return (levels[0].crossJoin(levels[1]).join(counts, [a, b], "left")
             .select(a, b, F.coalesce("trips", F.lit(0)).cast("long").alias("trips")))
 
 
 def chi_square(cells: DataFrame, a: str, b: str, count: str = "trips") -> DataFrame:
     """Chi-square independence test over contingency cells (empty cells included).
 
+    A level without any counted row says nothing about independence and is left out.
     Yates' correction at 1 degree of freedom; statistic 0 and p-value 1 at 0.
     """
-    rows = cells.groupBy(a).agg(F.sum(count).alias("__rt"))
-    colt = cells.groupBy(b).agg(F.sum(count).alias("__ct"))
-    dims = cells.agg(F.count_distinct(a).alias("ra"), F.count_distinct(b).alias("cb"),
+    rows = cells.groupBy(a).agg(F.sum(count).alias("__rt")).where("__rt > 0")
+    colt = cells.groupBy(b).agg(F.sum(count).alias("__ct")).where("__ct > 0")
+    dims = cells.join(rows, a, "left_semi").join(colt, b, "left_semi").agg(F.count_distinct(a).alias("ra"), F.count_distinct(b).alias("cb"),
                      F.sum(count).alias("n")).first()
     dof = (dims["ra"] - 1) * (dims["cb"] - 1) if dims["ra"] else 0
     expected = (cells.join(rows, a).join(colt, b)

@@ -307,8 +307,12 @@ def clean_green(spark: SparkSession, raw: DataFrame, gazetteer: DataFrame,
 
 # ---------------------------------------------------------------- stored jobs
 
+#: The tables that the stored green outputs are built from.
+GREEN_INPUTS = ("green_trip_records", "zone_gazetteer")
+
+
 def clean_store(spark: SparkSession, data_dir: str) -> str:
-    return f"{dataset_store(spark, data_dir)}/green_clean"
+    return f"{dataset_store(spark, data_dir, *GREEN_INPUTS)}/green_clean"
 
 
 def green_clean_is_stored(spark: SparkSession, data_dir: str) -> bool:
@@ -339,7 +343,7 @@ def green_clean_stored(spark: SparkSession, data_dir: str) -> GreenClean:
 
 def green_location_dimension_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location dimension stored for reuse: read it if stored, else build and store it."""
-    path = f"{dataset_store(spark, data_dir)}/location_dimension"
+    path = f"{dataset_store(spark, data_dir, *GREEN_INPUTS)}/location_dimension"
 
     def build() -> DataFrame:
         tables = TripTables(spark, data_dir)
@@ -352,12 +356,21 @@ def green_location_dimension_stored(spark: SparkSession, data_dir: str) -> DataF
 
 # ---------------------------------------------------------------- extended recipe
 
-def clean_green_extended(spark: SparkSession, raw: DataFrame, gazetteer: DataFrame) -> DataFrame:
+def clean_green_extended(spark: SparkSession, raw: DataFrame, gazetteer: DataFrame,
+                         work_dir: str | None = None) -> DataFrame:
     """The extended cleaning recipe: the canonical one plus whole-row de-duplication first,
     integer passenger counts, 111 passengers read as 1, stray extra values 0.2 and 0.02
     read as 0, distance capped at 19 miles, and one-hot vendor and store-and-forward flags.
+
+    The distinct rows are stored (under ``work_dir`` or as a checkpoint), so fitting and
+    cleaning share one shuffle of the trips.
     """
     normalized = relational.dedup_rows(normalize_green(raw))
+    if work_dir:
+        normalized = sinks.materialize(spark, normalized, f"{work_dir}/distinct")
+    else:
+        checkpoint_dir(spark)
+        normalized = normalized.checkpoint()
     fitted, dictionary, stats = fit_cleaning(spark, normalized, None)
     ruled = apply_row_rules(typed_rows(with_parsed_times(normalized)))
     df = cleaning.impute_with(ruled, "passenger_count", stats["passenger_count__median"])
@@ -398,7 +411,7 @@ def clean_audit(spark: SparkSession, raw: DataFrame, gazetteer: DataFrame, fit=N
     carried = [f"__raw_{c}" for c in schemas.GREEN_COLUMNS]
     normalized = normalize_green(raw)
     with_raw = normalized.withColumns({f"__raw_{c}": F.col(c) for c in schemas.GREEN_COLUMNS})
-    paired = clean_green(spark, with_raw, gazetteer, carry=carried, fit=fit).trips
+    paired = clean_green(spark, with_raw, gazetteer, coordinates=False, carry=carried, fit=fit).trips
     aggs = []
     for i, c in enumerate(schemas.GREEN_COLUMNS):
         before = F.col(f"__raw_{c}")
@@ -450,11 +463,11 @@ def green_clean_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def green_clean_extended(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extended recipe's table, stored as Parquet and CSV and reused on later runs."""
-    out = f"{dataset_store(spark, data_dir)}/green_clean_extended"
+    out = f"{dataset_store(spark, data_dir, *GREEN_INPUTS)}/green_clean_extended"
     if fs.is_committed(spark, f"{out}/trips_csv"):
         return spark.read.parquet(f"{out}/trips")
     tables = TripTables(spark, data_dir)
-    trips = sinks.materialize(spark, clean_green_extended(spark, tables.green_raw(spread=True), tables.gazetteer()),
+    trips = sinks.materialize(spark, clean_green_extended(spark, tables.green_raw(spread=True), tables.gazetteer(), out),
                               f"{out}/trips")
     sinks.sink_csv(trips, f"{out}/trips_csv")
     return trips

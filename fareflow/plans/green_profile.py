@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow import schemas
+from fareflow.functions.stats import exact_quantiles
 from fareflow.functions.time import parse_time, year_month
-from fareflow.operators import chart_data, locations, profiling, relational
-from fareflow.plans.green import GREEN_CLEAN_CTES, green_location_dimension_stored, normalize_green
-from fareflow.session import dataset_store
+from fareflow.operators import chart_data, cleaning, locations, profiling, relational
+from fareflow.plans.green import (GREEN_CLEAN_CTES, green_clean, green_location_dimension_stored, normalize_green,
+                                  typed_rows, with_parsed_times)
+from fareflow.session import checkpoint_dir, dataset_store
 from fareflow.sources import sinks
 from fareflow.sources.readers import TripTables
 
@@ -122,6 +124,49 @@ def trip_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.correlation_matrix(raw_green(spark, data_dir), schemas.GREEN_DOUBLES)
 
 
+def typed_green(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The green trips whose times parse, typed, as the ingest delivers them."""
+    return typed_rows(with_parsed_times(raw_green(spark, data_dir)))
+
+
+def green_clean_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, summary and skewness of every numeric column, raw and clean: what the cleaning achieved."""
+    stages = {"raw": raw_green(spark, data_dir), "clean": green_clean(spark, data_dir)}
+    raw, clean = (profiling.numeric_profile(df, schemas.GREEN_DOUBLES).withColumn("stage", F.lit(stage))
+                  for stage, df in stages.items())
+    return raw.unionByName(clean).select("column_name", "stage", "nulls", "count", "mean", "stddev", "min", "q25", "q50",
+                                         "q75", "max", "skewness", "positive_skewness")
+
+
+def card_tip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary of the tips of trips paid by card, the payments whose tips are meant to be recorded."""
+    cards = raw_green(spark, data_dir).where(F.col("payment_type") == "Credit card")
+    return profiling.describe_numeric(cards, ["tip_amount"], [0.25, 0.5, 0.75, 0.85]).drop("column_name")
+
+
+def passenger_payment_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per passenger count and payment type, each distinct trip once, to see whether one can fill gaps in the other.
+
+    Missing passenger counts are read as the median.  All steps after the first count
+    work on one row per pair of values.
+    """
+    checkpoint_dir(spark)
+    pair = ["passenger_count", "payment_type"]
+    counts = relational.dedup_rows(typed_green(spark, data_dir)).groupBy(*pair).agg(F.count("*").alias("n")).checkpoint()
+    median = counts.agg(exact_quantiles("passenger_count", [0.5], "n").alias("q")).first()["q"]
+    filled = cleaning.impute_with(counts, "passenger_count", median[0] if median else None)
+    return profiling.complete_cells(filled.groupBy(*pair).agg(F.sum("n").alias("trips")), *pair)
+
+
+def green_late_rows(spark: SparkSession, data_dir: str, month: str = "2018-08") -> DataFrame:
+    """Trips picked up outside the file's month, with the trips and the share of all trips that their month has."""
+    typed = typed_green(spark, data_dir).withColumn("pickup_month", year_month("pickup_datetime"))
+    months = typed.groupBy("pickup_month").agg(F.count("*").alias("month_trips"))
+    total = months.agg(F.sum("month_trips")).first()[0]
+    late = months.where(F.col("pickup_month") != month).withColumn("month_share", F.col("month_trips") / F.lit(total or 1))
+    return typed.join(late, "pickup_month").select(*schemas.GREEN_COLUMNS, "pickup_month", "month_trips", "month_share")
+
+
 def trip_contingency_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.contingency_table(raw_green(spark, data_dir), "store_and_fwd", "trip_type")
 

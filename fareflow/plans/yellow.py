@@ -53,7 +53,7 @@ def add_yellow_features(df: DataFrame, weekend_days=YELLOW_WEEKEND_DAYS) -> Data
 
 
 def yellow_store(spark: SparkSession, data_dir: str) -> str:
-    return f"{dataset_store(spark, data_dir)}/yellow"
+    return f"{dataset_store(spark, data_dir, 'yellow_trip_records')}/yellow"
 
 
 def yellow_dedup_stored(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+from fareflow.sources import fs
+
 STORE_CONF = "fareflow.store.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -71,13 +73,16 @@ def store_root(spark: SparkSession) -> str:
     return checkpoint_dir(spark).rstrip("/") + "/fareflow-store"
 
 
-def dataset_store(spark: SparkSession, data_dir: str) -> str:
+def dataset_store(spark: SparkSession, data_dir: str, *tables: str) -> str:
     """Store folder for outputs derived from one input folder.
 
-    Outputs are keyed by the input folder so that stored tables built from one
-    dataset are never reused for another.
+    Outputs are keyed by the input folder and by the present files of ``tables``,
+    so a stored table is reused only for the very input it was built from.  Without
+    ``tables`` the folder stays the same when data arrives, as streams need it.
     """
     key = os.path.normpath(data_dir)
-    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
     name = os.path.basename(key) or "data"
+    for table in tables:
+        key += "\n" + fs.folder_version(spark, f"{data_dir.rstrip('/')}/{table}.parquet")
+    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
     return f"{store_root(spark)}/{name}-{digest}"

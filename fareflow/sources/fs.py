@@ -21,6 +21,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def folder_version(spark: SparkSession, path: str) -> str:
+    """A text that changes when a file at or below ``path`` is added, removed or rewritten.
+
+    It lists names, lengths and modification times; a missing path gives an empty text.
+    """
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return ""
+    found, folders = [], [hpath]
+    while folders:
+        for status in fs.listStatus(folders.pop()):
+            if status.isDirectory():
+                folders.append(status.getPath())
+            else:
+                found.append((str(status.getPath()), status.getLen(), status.getModificationTime()))
+    return repr(sorted(found))
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a completed Spark write (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")

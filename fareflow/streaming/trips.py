@@ -85,7 +85,7 @@ def _rocksdb_state(spark: SparkSession):
 # ---------------------------------------------------------------- ingest
 
 def ingest_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                  max_files_per_trigger: int | None = 1,
+                  max_files_per_trigger: int | None = None,
                   stop_after_batches: int | None = None) -> None:
     """Stream raw green files into typed Parquet with a quarantine, exactly once."""
     staged = ingest_rows(file_stream(spark, source, schemas.GREEN_RAW_SCHEMA, max_files_per_trigger))
@@ -115,12 +115,12 @@ def read_ingest_output(spark: SparkSession, out_dir: str) -> tuple[DataFrame, Da
 
 # ---------------------------------------------------------------- yellow streams
 
-def yellow_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def yellow_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     return file_stream(spark, source, schemas.YELLOW_RAW_SCHEMA, max_files_per_trigger)
 
 
 def dedup_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                 max_files_per_trigger: int | None = 1, stop_after_batches: int | None = None) -> None:
+                 max_files_per_trigger: int | None = None, stop_after_batches: int | None = None) -> None:
     """Keep the first row to arrive for each trip key; no key is dropped for being late."""
     trips = normalize_columns(yellow_stream(spark, source, max_files_per_trigger))
     deduped = trips.dropDuplicates(schemas.YELLOW_TRIP_KEY)

@@ -298,7 +298,9 @@ def test_time_features_ignore_the_session_time_zone(spark):
                                     ("2018-03-11 01:30:00", "2018-03-11 03:30:00")], "s string, e string")
         rows = df.select(tf.parse_time("s").alias("p"),
                          tf.duration_minutes(tf.parse_time("s"), tf.parse_time("e")).alias("m"),
-                         tf.year_month(tf.parse_time("s")).alias("ym")).collect()
+                         tf.year_month(tf.parse_time("s")).alias("ym"),
+                         tf.truncate_seconds(F.expr("cast('2018-03-11 02:30:07.25' as timestamp_ntz)")).alias("t")).collect()
+        assert rows[0].t == dt.datetime(2018, 3, 11, 2, 30, 7)
         assert rows[0].p == dt.datetime(2018, 3, 11, 2, 30)
         assert [r.m for r in rows] == [120, 120] and rows[0].ym == "2018-03"
     finally:

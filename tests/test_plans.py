@@ -117,11 +117,7 @@ def test_contingency_cells_sum_to_complete_pairs(spark, rows):
     b_levels = {b for _a, b in rows if b is not None}
     complete = sum(1 for a, b in rows if a is not None and b is not None)
     assert sum(r.trips for r in cells) == complete
-    if complete:
-        assert len(cells) == len({a for a, b in rows if a is not None and b is not None}) * \
-            len({b for a, b in rows if a is not None and b is not None})
-    else:
-        assert len(cells) <= len(a_levels) * len(b_levels)
+    assert len(cells) == len(a_levels) * len(b_levels)
 
 
 @PROPERTY
