@@ -38,6 +38,7 @@ def test_new_files_are_seen_and_unchanged_input_is_reused(spark, half_data, fres
     files = green.green_clean(spark, folder).inputFiles()
     assert green.green_clean(spark, folder).inputFiles() == files
     refreshed = {r.location: r.cached_at for r in staged.location_cache_refresh(spark, folder).collect()}
+    assert staged.staged_trips(spark, folder).count() == first["clean"]  # reads the cache just refreshed
     add_rest()
     second = {name: job(spark, folder).count() for name, job in jobs.items()}
     assert second["dedup"] == second["yellow"] > first["dedup"] and second["clean"] > first["clean"]
