@@ -55,20 +55,6 @@ def chi_square_upper_tail(stat: Column, dof: Column) -> Column:
     return F.when(dof <= 0, F.lit(1.0)).otherwise(q)
 
 
-def exact_quantiles(col, probs: list[float], frequency=None) -> Column:
-    """Exact quantiles with linear interpolation at q*(n-1), as an array in ``probs`` order.
-
-    Spark's ``percentile`` keeps one count per distinct value.  Use it over a
-    frequency table (``frequency`` = the count column of a ``groupBy(value)``),
-    so each distinct value reaches the final merge once, however many tasks
-    scanned the rows: see :func:`fareflow.operators.profiling.quantile_table`.
-    """
-    probs_col = F.array(*[F.lit(float(p)) for p in probs])
-    if frequency is None:
-        return F.percentile(_c(col), probs_col)
-    return F.percentile(_c(col), probs_col, _c(frequency))
-
-
 def approx_quantiles(col, probs: list[float], accuracy: int = 10_000) -> Column:
     """Quantile sketch with rank error about 1/accuracy of the row count."""
     return F.percentile_approx(_c(col), [float(p) for p in probs], accuracy)

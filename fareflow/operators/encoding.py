@@ -3,8 +3,8 @@
 Dictionaries are fitted on **distinct values**, never on trips: the columns
 are unpivoted into ``(feature_name, value)`` pairs and de-duplicated with a
 partial aggregate, so only the set of distinct values reaches the ranking
-step (:func:`fareflow.operators.ranking.ranked`, which stays distributed when
-that set is large).  Codes are applied back to the rows with size-checked
+step (:func:`fareflow.operators.ranking.running_total`, which stays distributed
+when that set is large).  Codes are applied back to the rows with size-checked
 broadcast joins, one per feature, without shuffling the trips.
 
 Long lookup: ``(feature_name, old_value, new_value)``, one row per code.
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.operators.joins import broadcastable, lookup_join
-from fareflow.operators.ranking import ranked
+from fareflow.operators.ranking import running_total
 from fareflow.schemas import LOOKUP_SCHEMA
 
 
@@ -45,16 +45,16 @@ def label_dictionary(values: DataFrame) -> DataFrame:
     Each value gets its 0-based rank among its feature's distinct values in
     code-point order, null last.
     """
-    positions = ranked(values.select("feature_name", "value"), [F.col("value").asc_nulls_last()],
-                       "__pos", within=["feature_name"])
+    positions = running_total(values.select("feature_name", "value"), [F.col("value").asc_nulls_last()],
+                              "__pos", within=["feature_name"])
     return positions.select("feature_name", F.col("value").alias("old_value"),
                             (F.col("__pos") - 1).cast("long").alias("new_value"))
 
 
 def frequency_dictionary(counts: DataFrame) -> DataFrame:
     """Labels from ``(feature_name, value, count)``: most frequent 0, ties by value (code-point order)."""
-    positions = ranked(counts, [F.col("count").desc(), F.col("value").asc_nulls_first()], "__pos",
-                       within=["feature_name"])
+    positions = running_total(counts, [F.col("count").desc(), F.col("value").asc_nulls_first()], "__pos",
+                              within=["feature_name"])
     return positions.select("feature_name", "value", (F.col("__pos") - 1).cast("double").alias("label"))
 
 

@@ -1,6 +1,6 @@
 """Lookup joins whose strategy is chosen from a checked size.
 
-A dimension is broadcast only after counting it: below ``max_broadcast_rows``
+A dimension is broadcast only after adding up its bytes: within the bound
 every task gets a copy and the fact side is never shuffled, so hot keys (one
 pickup zone can hold a large share of all trips) cost nothing.  Above the
 bound the join falls back to a salted shuffle join: fact rows get a
@@ -15,31 +15,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
-# Session setting that overrides the row bound for broadcasting a dimension.
-MAX_BROADCAST_ROWS_CONF = "fareflow.broadcast.maxRows"
+DEFAULT_MAX_BROADCAST_BYTES = 64 << 20
+# Session setting that overrides the bound for broadcasting a dimension.
+MAX_BROADCAST_BYTES_CONF = "fareflow.broadcast.maxBytes"
 DEFAULT_SALT_BUCKETS = 64
 _SALT = "__salt"
 
 
-def max_broadcast_rows(dim: DataFrame) -> int:
-    setting = dim.sparkSession.conf.get(MAX_BROADCAST_ROWS_CONF, None)
-    return int(setting) if setting is not None else DEFAULT_MAX_BROADCAST_ROWS
+def broadcastable(dim: DataFrame) -> bool:
+    """Whether the rows of ``dim``, written out as text, stay within the bound for broadcasts.
 
-
-def broadcastable(dim: DataFrame, max_rows: int | None = None) -> bool:
-    """Whether ``dim`` has at most ``max_rows`` rows (counted behind a limit).
-
-    The bound defaults to the session setting ``fareflow.broadcast.maxRows``,
-    else one million rows.
+    The bound is the session setting ``fareflow.broadcast.maxBytes``, else 64 MiB.
     """
-    max_rows = max_broadcast_rows(dim) if max_rows is None else max_rows
-    return dim.limit(max_rows + 1).count() <= max_rows
+    bound = int(dim.sparkSession.conf.get(MAX_BROADCAST_BYTES_CONF, str(DEFAULT_MAX_BROADCAST_BYTES)))
+    size = dim.agg(F.sum(F.octet_length(F.to_json(F.struct(*dim.columns))))).first()[0]
+    return (size or 0) <= bound
 
 
 def lookup_join(fact: DataFrame, dim: DataFrame, left_on, right_on=None, how: str = "left",
                 null_safe: bool = False,
-                max_rows: int | None = None,
                 salt_buckets: int = DEFAULT_SALT_BUCKETS,
                 small: bool | None = None) -> DataFrame:
     """Join ``fact`` to dimension ``dim``; ``how`` is left, inner or left_anti.
@@ -59,7 +53,7 @@ def lookup_join(fact: DataFrame, dim: DataFrame, left_on, right_on=None, how: st
         eq = (fact[lk].eqNullSafe(d[renamed[rk]]) if null_safe else fact[lk] == d[renamed[rk]])
         cond = eq if cond is None else cond & eq
     if small is None:
-        small = broadcastable(dim, max_rows)
+        small = broadcastable(dim)
     if small:
         joined = fact.join(F.broadcast(d), cond, how)
     else:

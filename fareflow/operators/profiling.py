@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fareflow.functions.stats import (approx_quantiles, chi_square_upper_tail,
-                                      corrected_skewness, exact_quantiles)
+from fareflow.functions.stats import approx_quantiles, chi_square_upper_tail, corrected_skewness
+from fareflow.operators.ranking import frequency_quantiles
 from fareflow.session import checkpoint_dir
 
 
@@ -35,15 +35,15 @@ def _as_value_text(df: DataFrame, col: str) -> Column:
 def quantile_table(df: DataFrame, cols: list[str], probs: list[float]) -> DataFrame:
     """Exact interpolated quantiles of each column: ``(column_name, q)`` with ``q`` in ``probs`` order.
 
-    Two aggregates: values are counted per ``(column, value)`` (combined
-    map-side), then ``percentile`` runs over that frequency table, so the final
-    merge for a column sees each distinct value once instead of once per task.
-    A column without values gets a null ``q``.
+    Values are counted per ``(column, value)`` (combined map-side), and running
+    totals over that frequency table tell which values stand around each position,
+    so no task holds all distinct values of a column.  A column without values gets
+    a null ``q``.
     """
     long = (df.select(F.posexplode(F.array(*[F.col(c).cast("double") for c in cols])).alias("k", "v"))
             .where(F.col("v").isNotNull()))
     freq = long.groupBy("k", "v").agg(F.count(F.lit(1)).alias("n"))
-    q = freq.groupBy("k").agg(exact_quantiles("v", probs, "n").alias("q"))
+    q = frequency_quantiles(freq, "k", "v", "n", probs)
     names = df.sparkSession.createDataFrame([(i, c) for i, c in enumerate(cols)],
                                             "k int, column_name string")
     return names.join(F.broadcast(q), "k", "left").select("k", "column_name", "q")

@@ -1,13 +1,11 @@
-"""Row positions and ranks in a sort order, without putting every row in one task.
+"""Running totals, ranks and exact quantiles in a sort order, with no task that holds every row.
 
-A window ordered over a whole table (or a whole group) runs in a single task.
-That is fine for a few thousand distinct values, so below a checked row bound
-:func:`ranked` uses the plain window.  Above it, the rows are range-partitioned
-by the sort order, so each task holds a contiguous slice; each task ranks its
-slice, and the count of rows in earlier slices is added from a small table of
-per-task sizes.  Range partitioning sends equal keys to the same task, so ties
-never straddle two slices and ``rank`` keeps its meaning.  The partition
-assignment is fixed by a checkpoint before it is used twice.
+A window ordered over a whole table runs in a single task.  Here the rows are
+range-partitioned by the sort order instead, so each task holds a contiguous
+slice; it adds up its own rows, and the total of all earlier slices comes from a
+small table with one row per slice.  Adaptive execution merges small slices, so a
+table of a few rows is one slice.  A checkpoint fixes the slices before they are
+used twice.
 """
 
 from __future__ import annotations
@@ -17,51 +15,65 @@ from pyspark.sql import functions as F
 
 from fareflow.session import checkpoint_dir
 
-DEFAULT_SINGLE_TASK_ROWS = 1_000_000
-# Session setting that overrides the row bound for ranking in a single task.
-SINGLE_TASK_ROWS_CONF = "fareflow.rank.singleTaskMaxRows"
 
+def running_total(df: DataFrame, order: list[Column], name: str, amount: str | None = None,
+                  within: list[str] | None = None) -> DataFrame:
+    """Add ``name``: the sum of ``amount`` over all rows up to this one in ``order``.
 
-def _single_task_rows(df: DataFrame) -> int:
-    setting = df.sparkSession.conf.get(SINGLE_TASK_ROWS_CONF, None)
-    return int(setting) if setting is not None else DEFAULT_SINGLE_TASK_ROWS
+    Without ``amount`` every row counts 1, which numbers the rows.  The total
+    restarts for each combination of the ``within`` columns.  ``df`` should hold
+    distinct values or aggregates: rows that tie in ``order`` share a slice.
+    """
+    within = list(within or [])
+    checkpoint_dir(df.sparkSession)
+    sliced = (df.withColumn("__amount", F.col(amount) if amount else F.lit(1))
+              .repartitionByRange(*[F.col(c).asc_nulls_first() for c in within], *order)
+              .withColumn("__slice", F.spark_partition_id())
+              .checkpoint())
+    here = Window.partitionBy("__slice", *within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*within).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per slice and group: as many rows as tasks and groups together, so it is broadcast.
+    offsets = sliced.groupBy("__slice", *within).agg(F.sum("__amount").alias("__sum")).select(
+        F.col("__slice").alias("__o_slice"), *[F.col(c).alias(f"__o_{c}") for c in within],
+        F.coalesce(F.sum("__sum").over(earlier), F.lit(0)).alias("__before"))
+    same = F.col("__slice") == F.col("__o_slice")
+    for c in within:
+        same = same & F.col(c).eqNullSafe(F.col(f"__o_{c}"))
+    total = F.col("__before") + F.sum("__amount").over(here)
+    return (sliced.join(F.broadcast(offsets), same).withColumn(name, total)
+            .select(*df.columns, name))
 
 
-def ranked(df: DataFrame, order: list[Column], name: str, within: list[str] | None = None,
-           kind: str = "row_number", max_rows: int | None = None) -> DataFrame:
-    """Add ``name``: the 1-based ``row_number`` or ``rank`` of each row in ``order``,
-    restarting for each combination of the ``within`` columns."""
-    within = list(within or [])
-    fn = F.row_number() if kind == "row_number" else F.rank()
-    bound = _single_task_rows(df) if max_rows is None else max_rows
-    # The input (distinct values or group aggregates) is computed once and kept,
-    # so checking its size does not compute it a second time.
+def rank_descending(df: DataFrame, by: str, name: str) -> DataFrame:
+    """Add ``name``: 1 + the number of rows with a greater ``by``; rows that tie share a rank, nulls come last.
+
+    Rows are counted per distinct value first, so any number of ties costs one row.
+    """
     checkpoint_dir(df.sparkSession)
     df = df.checkpoint()
-    if df.limit(bound + 1).count() <= bound:
-        w = Window.partitionBy(*within).orderBy(*order) if within else Window.orderBy(*order)
-        return df.withColumn(name, fn.over(w))
-    return _range_ranked(df, order, name, within, fn)
+    ties = df.groupBy(F.col(by).alias("__value")).agg(F.count(F.lit(1)).alias("__ties"))
+    ranks = running_total(ties, [F.col("__value").desc_nulls_last()], "__upto", "__ties").select(
+        "__value", (F.col("__upto") - F.col("__ties") + 1).cast("int").alias(name))
+    return df.join(ranks, F.col(by).eqNullSafe(F.col("__value"))).drop("__value")
 
 
-def _range_ranked(df: DataFrame, order: list[Column], name: str, within: list[str], fn) -> DataFrame:
-    spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    checkpoint_dir(spark)
-    sliced = (df.repartitionByRange(parts, *[F.col(c).asc_nulls_first() for c in within], *order)
-              .withColumn("__slice", F.spark_partition_id())
-              .checkpoint())
-    local = sliced.withColumn("__local", fn.over(Window.partitionBy("__slice", *within).orderBy(*order)))
-    sizes = sliced.groupBy("__slice", *within).agg(F.count(F.lit(1)).alias("__n"))
-    earlier = (Window.partitionBy(*within) if within else Window.partitionBy()) \
-        .orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per slice and group: as many rows as tasks times groups, so it is broadcast.
-    offsets = sizes.select(F.col("__slice").alias("__o_slice"),
-                           *[F.col(c).alias(f"__o_{c}") for c in within],
-                           F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__off"))
-    cond = local["__slice"] == offsets["__o_slice"]
-    for c in within:
-        cond = cond & local[c].eqNullSafe(offsets[f"__o_{c}"])
-    out = local.join(F.broadcast(offsets), cond)
-    return (out.withColumn(name, (F.col("__off") + F.col("__local")).cast("int"))
-            .drop("__slice", "__local", "__off", "__o_slice", *[f"__o_{c}" for c in within]))
+def frequency_quantiles(counts: DataFrame, key: str, value: str, n: str, probs: list[float]) -> DataFrame:
+    """``(key, q)``: exact quantiles of each key's values, interpolated at p * (rows - 1), in ``probs`` order.
+
+    ``counts`` has one row per key and distinct non-null value, which occurred ``n`` times.
+    """
+    upto = running_total(counts, [F.col(value)], "__upto", n, within=[key])
+    rows = upto.groupBy(F.col(key).alias("__key")).agg(F.max("__upto").alias("__rows"))
+    placed = upto.join(F.broadcast(rows), F.col(key).eqNullSafe(F.col("__key")))
+
+    def position(p: float) -> Column:
+        return (F.col("__rows") - 1) * F.lit(float(p))
+
+    # The value at a 0-based position is the least one whose running total exceeds it.
+    found = [F.min(F.when(F.col("__upto") > near(position(p)), F.col(value))).alias(f"__{side}{i}")
+             for i, p in enumerate(probs) for side, near in (("low", F.floor), ("high", F.ceil))]
+    quantiles = []
+    for i, p in enumerate(probs):
+        low, high, at = F.col(f"__low{i}"), F.col(f"__high{i}"), position(p)
+        quantiles.append(F.when(low == high, low).otherwise((F.ceil(at) - at) * low + (at - F.floor(at)) * high))
+    return placed.groupBy(key, "__rows").agg(*found).select(key, F.array(*quantiles).alias("q"))

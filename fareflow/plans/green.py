@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from fareflow import schemas
 from fareflow.functions import time as tf
 from fareflow.operators import cleaning, encoding, locations, relational
+from fareflow.operators.ranking import frequency_quantiles
 from fareflow.session import checkpoint_dir, dataset_store
 from fareflow.sources import fs, sinks
 from fareflow.sources.readers import TripTables
@@ -214,18 +215,18 @@ def fitting_pass(normalized: DataFrame) -> DataFrame:
 def fitted_statistics(fitted: DataFrame) -> dict:
     """Median, quantile bounds and positive moments from the (small) fitting-pass table."""
     f = F.col("f")
+    probs = sorted({p for _, wanted in FIT_QUANTILES.values() for p in wanted})
+    numbers = fitted.where(f.isin([i for i, _ in FIT_QUANTILES.values()])).select("f", "num", "n")
+    found = {r["f"]: dict(zip(probs, r["q"])) for r in frequency_quantiles(numbers, "f", "num", "n", probs).collect()}
+    median, bounds = ([found[i][p] for p in wanted] if i in found else None
+                      for i, wanted in (FIT_QUANTILES["passenger_count"], FIT_QUANTILES["extra"]))
     aggs = []
-    for c, (i, probs) in FIT_QUANTILES.items():
-        aggs.append(F.percentile(F.when(f == i, F.col("num")), F.array(*[F.lit(p) for p in probs]),
-                                 F.col("n")).alias(c))
     for a in schemas.GREEN_OUTLIER_AMOUNTS:
         for stat in ("pos_mean", "pos_std"):
             aggs.append(F.max(F.when(f == FIT_MOMENTS, F.col(f"{a}__{stat}"))).alias(f"{a}__{stat}"))
     row = fitted.agg(*aggs).first().asDict()
-    median = row.pop("passenger_count")
-    bounds = row.pop("extra")
     row["passenger_count__median"] = median[0] if median else None
-    row["extra__bounds"] = list(bounds) if bounds else None
+    row["extra__bounds"] = bounds
     return row
 
 

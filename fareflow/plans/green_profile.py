@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow import schemas
-from fareflow.functions.stats import exact_quantiles
 from fareflow.functions.time import parse_time, year_month
 from fareflow.operators import chart_data, cleaning, locations, profiling, relational
+from fareflow.operators.ranking import frequency_quantiles
 from fareflow.plans.green import (GREEN_CLEAN_CTES, green_clean, green_location_dimension_stored, normalize_green,
                                   typed_rows, with_parsed_times)
 from fareflow.session import checkpoint_dir, dataset_store
@@ -153,8 +153,9 @@ def passenger_payment_table(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint_dir(spark)
     pair = ["passenger_count", "payment_type"]
     counts = relational.dedup_rows(typed_green(spark, data_dir)).groupBy(*pair).agg(F.count("*").alias("n")).checkpoint()
-    median = counts.agg(exact_quantiles("passenger_count", [0.5], "n").alias("q")).first()["q"]
-    filled = cleaning.impute_with(counts, "passenger_count", median[0] if median else None)
+    known = counts.where("passenger_count IS NOT NULL").groupBy("passenger_count").agg(F.sum("n").alias("n"))
+    median = frequency_quantiles(known.withColumn("k", F.lit(0)), "k", "passenger_count", "n", [0.5]).first()
+    filled = cleaning.impute_with(counts, "passenger_count", median["q"][0] if median else None)
     return profiling.complete_cells(filled.groupBy(*pair).agg(F.sum("n").alias("trips")), *pair)
 
 

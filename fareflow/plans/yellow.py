@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fareflow import schemas
 from fareflow.functions import time as tf
 from fareflow.operators import cleaning, encoding, profiling, relational
-from fareflow.operators.ranking import ranked
+from fareflow.operators.ranking import rank_descending
 from fareflow.session import dataset_store
 from fareflow.sources import fs, sinks
 from fareflow.sources.readers import TripTables
@@ -139,8 +139,7 @@ def weekend_route_ranking(trips: DataFrame) -> DataFrame:
     """
     counts = (trips.where(F.col("is_weekend") == 1).groupBy("route")
               .agg(F.count(F.lit(1)).alias("trips")))
-    return ranked(counts, [F.col("trips").desc()], "route_rank", kind="rank") \
-        .select("route", "trips", "route_rank")
+    return rank_descending(counts, "trips", "route_rank").select("route", "trips", "route_rank")
 
 
 # ---------------------------------------------------------------- jobs (spark, data_dir)

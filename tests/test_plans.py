@@ -5,12 +5,15 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import rows_of
 from fareflow.operators import chart_data, encoding, profiling, relational
+from fareflow.operators.ranking import rank_descending, running_total
 from fareflow.plans import green, green_questions
 from fareflow.sources.readers import TripTables
 
@@ -134,45 +137,65 @@ def test_clean_is_unchanged_when_lookups_take_the_salted_path(spark, sf0001):
     raw = tables.green_raw()
     expected = green.clean_green(spark, raw, tables.gazetteer()).trips
     expected_rows = rows_of(expected.toPandas())
-    spark.conf.set("fareflow.broadcast.maxRows", "0")
+    spark.conf.set("fareflow.broadcast.maxBytes", "0")
     try:
         salted = green.clean_green(spark, raw, tables.gazetteer()).trips
         plan = physical_plan(salted)
         assert "xxhash64" in plan
         assert rows_of(salted.toPandas()) == expected_rows
     finally:
-        spark.conf.unset("fareflow.broadcast.maxRows")
+        spark.conf.unset("fareflow.broadcast.maxBytes")
+
+
+ROWS = st.lists(st.tuples(st.sampled_from(["f1", "f2", None]), st.integers(0, 6),
+                          st.one_of(st.none(), st.sampled_from(["a", "b", "c", "d"]))), min_size=1, max_size=60)
+
+
+@pytest.fixture
+def many_slices(spark):
+    """Keep small shuffle partitions apart, as they are on large tables."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
 @PROPERTY
-@given(st.lists(st.tuples(st.sampled_from(["f1", "f2", None]), st.integers(0, 6),
-                          st.one_of(st.none(), st.sampled_from(["a", "b", "c", "d"]))),
-                min_size=1, max_size=60),
-       st.sampled_from(["row_number", "rank"]))
-def test_ranked_by_ranges_equals_single_task_window(spark, rows, kind):
-    from fareflow.operators.ranking import ranked
-    df = spark.createDataFrame(rows, "g string, n int, v string").distinct() if kind == "row_number" \
-        else spark.createDataFrame(rows, "g string, n int, v string")
-    order = [F.col("n").desc(), F.col("v").asc_nulls_last()] if kind == "row_number" else [F.col("n").desc()]
-    one = ranked(df, order, "r", within=["g"], kind=kind, max_rows=10**9)
-    many = ranked(df, order, "r", within=["g"], kind=kind, max_rows=0)
-    key = lambda r: (str(r.g), r.n, str(r.v), r.r)
-    if kind == "row_number":
-        assert sorted(map(key, one.collect())) == sorted(map(key, many.collect()))
-    else:
-        assert sorted(key(r) for r in one.collect()) == sorted(key(r) for r in many.collect())
-    overall = ranked(df, order, "r", kind=kind, max_rows=0).collect()
-    assert sorted(r.r for r in overall) == sorted(r.r for r in ranked(df, order, "r", kind=kind,
-                                                                      max_rows=10**9).collect())
-
-
-def test_dictionaries_are_unchanged_on_the_range_path(spark, sf0001):
+@given(ROWS)
+def test_running_totals_over_slices_equal_one_window(spark, many_slices, rows):
+    df = spark.createDataFrame(rows, "g string, n int, v string").distinct()
+    order = [F.col("n").desc(), F.col("v").asc_nulls_last()]
+    for within in ([], ["g"]):
+        own = [*order, F.col("g").asc_nulls_first()]
+        window = Window.partitionBy(*within).orderBy(*own).rowsBetween(Window.unboundedPreceding, 0)
+        expected = df.withColumn("r", F.count("*").over(window)).withColumn("s", F.sum("n").over(window))
+        got = running_total(running_total(df, own, "r", within=within), own, "s", "n", within)
+        assert rows_of(got.toPandas()) == rows_of(expected.toPandas())
+
+
+@PROPERTY
+@given(ROWS)
+def test_ranks_over_slices_equal_one_window(spark, many_slices, rows):
+    df = spark.createDataFrame(rows, "g string, n int, v string")
+    for by in ("n", "v"):
+        expected = df.withColumn("r", F.rank().over(Window.orderBy(F.col(by).desc_nulls_last())))
+        assert rows_of(rank_descending(df, by, "r").toPandas()) == rows_of(expected.toPandas())
+
+
+def test_quantiles_over_slices(spark, many_slices):
+    values = [(float(i * i % 997), None if i % 3 else 7.5) for i in range(2_000)]
+    df = spark.createDataFrame(values, "x double, y double")
+    probs = [0.0, 0.05, 0.333, 0.5, 0.85, 1.0]
+    expected = df.agg(*(F.percentile(c, F.array(*map(F.lit, probs))).alias(c) for c in ("x", "y"))).first()
+    assert profiling.fit_quantiles(df, ["x", "y"], probs) == expected.asDict()
+
+
+def test_dictionaries_are_unchanged_over_slices(spark, sf0001):
     tables = TripTables(spark, sf0001)
     raw = tables.green_raw()
     expected = rows_of(green.clean_green(spark, raw, tables.gazetteer()).lookup.toPandas())
-    spark.conf.set("fareflow.rank.singleTaskMaxRows", "0")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         got = rows_of(green.clean_green(spark, raw, tables.gazetteer()).lookup.toPandas())
     finally:
-        spark.conf.unset("fareflow.rank.singleTaskMaxRows")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert got == expected
