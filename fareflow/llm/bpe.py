@@ -67,11 +67,14 @@ class Transducer:
             left, right = merge if isinstance(merge, list) else merge.split(" ")
             self.merges[ids[left], ids[right]] = rank
             self.parts.setdefault(ids[left + right], (ids[left], ids[right], rank))
-        lengths: dict[int, set[int]] = {}
+        longer: dict[bytes, set[int]] = {}
         for piece in self.ids:
-            lengths.setdefault(piece[-1], set()).add(len(piece))
-        #: By last byte, the lengths that tokens have; the longest of all is how far a byte can reach back.
-        self.lengths = {last: sorted(found, reverse=True) for last, found in lengths.items()}
+            if len(piece) > 2:
+                longer.setdefault(piece[-3:], set()).add(len(piece))
+        #: By the last three bytes (or all, if fewer), the lengths that tokens with this ending have, longest first.
+        self.lengths = Remembered(lambda last: (
+            *sorted(longer.get(last, ()), reverse=True), *(k for k in (2, 1) if k <= len(last) and last[-k:] in self.ids)))
+        #: The longest of all is how far a byte can reach back.
         self.lookahead = max(map(len, self.ids))
         self.apart = Remembered(lambda pair: self._apart(pair >> 20, pair & 0xFFFFF))
         self.pieces = Remembered(lambda piece: tuple(chain.from_iterable(self.stream([piece]))))
@@ -123,7 +126,7 @@ class Transducer:
 
         ``tokens[0]`` is the token before ``held``, or -1.  None: all ways to ``end`` lead across that token.
         """
-        for length in self.lengths[held[end - 1]]:
+        for length in self.lengths[held[end - 3 if end > 3 else 0:end]]:
             if length <= end and (token := self.ids.get(held[end - length:end])) is not None:
                 before = end - length
                 last = tokens[before] if before in tokens else self._last(held, tokens, before)
