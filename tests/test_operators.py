@@ -322,3 +322,11 @@ def test_pearson_column_matches_the_matrix(spark):
     assert single == pytest.approx(matrix[("a", "b")])
     assert spark.createDataFrame([(1.0, 5.0), (2.0, 5.0)], "a double, b double") \
         .agg(pearson("a", "b").alias("r")).first().r is None
+
+
+def test_replaced_values_and_integers_keep_nulls_and_types(spark):
+    df = spark.createDataFrame([(111.0, 0.2), (2.9, 0.02), (-2.9, 0.5), (None, None)], "n double, extra double")
+    out = cleaning.replace_values(cleaning.cast_integer(df, "n"), "n", {111: 1})
+    out = cleaning.replace_values(out, "extra", {0.2: 0.0, 0.02: 0.0})
+    assert [tuple(r) for r in out.collect()] == [(1, 0.0), (2, 0.0), (-2, 0.5), (None, None)]
+    assert out.dtypes == [("n", "bigint"), ("extra", "double")]
