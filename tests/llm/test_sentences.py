@@ -35,3 +35,21 @@ def test_a_text_keeps_one_of_its_own_passages(spark):
     got = sentences.remove_repeated_passages(rows).collect()
     assert [r.text.strip() for r in got] == [passage] * 3
     assert sentences.remove_repeated_passages(rows.limit(0)).count() == 0
+
+
+def test_fifty_shared_words_are_found_in_any_text(spark):
+    """Passages without full stops in the middle of other text, on lines of their own, and stock phrases."""
+    texts, shared = [], []
+    for i in range(150):
+        passage = words(f"p{i}", 30 if i % 3 == 2 else 50, 10**9)
+        between = "\n" if i % 3 == 1 else " "
+        shared.append(passage)
+        texts += [between.join(" ".join(part) for part in (words(f"{i}{n}a", 40, 10**9), passage, words(f"{i}{n}b", 40, 10**9)))
+                  for n in range(2)]
+    got = [r.text.split() for r in sentences.remove_repeated_passages(documents(spark, texts)).orderBy("doc_id").collect()]
+    for i, passage in enumerate(shared):
+        first, later = texts[2 * i].split(), texts[2 * i + 1].split()
+        assert got[2 * i] == first
+        assert [w for w in got[2 * i + 1] if w not in passage] == later[:40] + later[-40:]
+        left = len(got[2 * i + 1]) - 80
+        assert left <= 12 if i % 3 == 0 else left == (0 if i % 3 == 1 else 30)
