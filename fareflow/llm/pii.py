@@ -35,7 +35,8 @@ SPELLED = {w: str(i) for i, w in enumerate("zero one two three four five six sev
 _DIGITS = "|".join(SPELLED)
 #: Words after which "dot" is prose ("at the dot com"), not an address.
 _ARTICLES = "a|an|the|this|that|these|those|any|each|every|some|my|our|your|his|her|its|their"
-_OPEN, _CLOSE = r"\s*[\[({<]\s*", r"\s*[\])}>]\s*"
+# White space before a bracket counts from its start; the look-behind keeps long blanks from being tried at each place.
+_OPEN, _CLOSE = r"(?:(?<!\s)\s+)?[\[({<]\s*", r"\s*[\])}>]\s*"
 #: What the transducer rewrites: look-alikes, spelled digits (with the space before another digit), "at" and "dot".
 REWRITTEN = re.compile(
     rf"(?P<other>[^\x00-\x7f])"
@@ -43,9 +44,6 @@ REWRITTEN = re.compile(
     rf"|(?<![a-z0-9])(?P<plus>plus) (?=[0-9]|(?:{_DIGITS})(?![a-z]))"
     rf"|{_OPEN}(?:(?P<at>at)|(?P<dot>dot)){_CLOSE}"
     rf"|(?<=[a-z0-9]) (?:(?P<at2>at)(?= (?!(?:{_ARTICLES}) )[a-z0-9-]+ dot [a-z])|(?P<dot2>dot)(?= [a-z0-9])) ", re.IGNORECASE)
-#: A text without any of these has nothing to rewrite that could matter.
-DISGUISE = re.compile(rf"[\xa0\xad\xb2\xb3\xb9ɐ-\U0010ffff]|(?:{_DIGITS})[ -](?:{_DIGITS})[ -](?:{_DIGITS})"
-                      rf"|[\[({{<]\s*(?:at|dot)\s*[\])}}>]| dot ")
 
 
 def luhn(digits: str) -> bool:
@@ -125,9 +123,9 @@ def normalised(text: str) -> tuple[str, list[tuple[int, int, int]]]:
 
 def disguised(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Identifiers that only the normalised text shows, as spans of ``text``; none overlaps a plain one of its kind."""
-    if not DISGUISE.search(text.lower()):
-        return []
     copy, pieces = normalised(text)
+    if copy == text:
+        return []
     starts = [p[0] for p in pieces]
 
     def source(position: int) -> tuple[int, int]:

@@ -46,6 +46,9 @@ def test_disguised_identifiers_map_to_their_source():
         "host one nine two dot one six eight dot one dot seven up": "one nine two dot one six eight dot one dot seven",
         "call plus one five five five zero one zero two zero three zero!":
             "plus one five five five zero one zero two zero three zero",
+        "call plus 44 20 7946 0958 now": "plus 44 20 7946 0958",
+        "call +1 555 five five 1234 now": "+1 555 five five 1234",
+        "host 10.0.0.one up": "10.0.0.one",
         "٤١١١ 1111 1111 1111": "٤١١١ 1111 1111 1111",
         "a​b@x.o­rg": "a​b@x.o­rg",
     }
@@ -53,7 +56,7 @@ def test_disguised_identifiers_map_to_their_source():
         plain = pii.identifiers(text)
         found = [text[a:b] for _, a, b in pii.disguised(text, [])]
         assert span in found, (text, found, plain)
-    for clean in ["look at the dot com boom", "one at a time", "two three four", "at noon (at) home", "naïve café"]:
+    for clean in ["look at the dot com boom", "one at a time", "two three four", "at noon (at) home", "naïve café", " " * 200_000]:
         assert pii.disguised(clean, []) == []
 
 
