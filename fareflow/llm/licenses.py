@@ -109,14 +109,20 @@ def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] | None = None
     Words are letters and digits in lower case.  A null text has no statements.
     """
     known = [(name, WORD.findall(text.lower())) for name, texts in (templates or TEMPLATES).items() for text in texts]
-    longest = np.frombuffer(" ".join(max(words, key=lambda w: (len(w), w)) for _, words in known).encode(), np.uint8)
-    signs = np.unique(word_hashes(longest, np.array([0, len(longest)]), ALPHANUMERIC)[0])
+    encoded = [np.frombuffer(" ".join(words).encode(), np.uint8) for _, words in known]
+    hashed = [word_hashes(text, np.array([0, len(text)]), ALPHANUMERIC)[0] for text in encoded]
+    signs = np.unique(np.concatenate(hashed))
+    times = np.array([np.bincount(np.searchsorted(signs, words), minlength=len(signs)) for words in hashed])
+    least = COVERAGE * times.sum(axis=1)
 
     def scanned(data, offsets):
         words, starts, ends, firsts = word_hashes(data, offsets, ALPHANUMERIC)
-        hits = np.searchsorted(firsts, np.flatnonzero(np.isin(words, signs)), "right") - 1
+        at = np.flatnonzero(np.isin(words, signs))
+        present = np.zeros((len(offsets) - 1, len(signs)), np.int64)
+        present[np.searchsorted(firsts, at, "right") - 1, np.searchsorted(signs, words[at])] = 1
         result: list[list] = [[] for _ in range(len(offsets) - 1)]
-        for row in np.unique(hits).tolist():  # the others have no template's longest word
+        # The others lack so many words of every template that no alignment could cover enough of it.
+        for row in np.flatnonzero((present @ times.T >= least).any(axis=1)).tolist():
             text = data[offsets[row]:offsets[row + 1]].tobytes().decode()
             own = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text))
             result[row] = [dict(zip(("license", "first_word", "end_word", "coverage"), s, strict=True))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from itertools import combinations
 
 from helpers import documents, words
@@ -34,3 +35,13 @@ def test_statements_in_documents(spark):
     docs = documents(spark, texts).withColumnRenamed("source", "Licenses")
     got = [[m.license for m in r.licenses] for r in licenses.scan_licenses(docs).orderBy("doc_id").collect()]
     assert got == [[], [], [], ["Apache-2.0"], ["MIT", "MIT"], ["MIT"], ["CC-BY-NC-4.0"], []]
+
+
+def test_statements_without_their_longest_word(spark):
+    known = [(name, text) for name, texts in licenses.TEMPLATES.items() for text in texts]
+    changed = []
+    for _, text in known:
+        longest = max(licenses.WORD.findall(text.lower()), key=lambda w: (len(w), w))
+        changed.append(re.sub(rf"\b{longest}\b", "other", text, flags=re.IGNORECASE))
+    found = licenses.scan_licenses(documents(spark, changed)).orderBy("doc_id").collect()
+    assert [[m.license for m in r.licenses] for r in found] == [[name] for name, _ in known]
