@@ -4,7 +4,7 @@ Each paragraph is hashed to a wide vector, and a fingerprint is the sum of its
 paragraphs' vectors, each lane modulo a power of two.  So the order of paragraphs
 does not count, and a fingerprint follows an edit by adding or subtracting vectors.
 The first lanes (modulo 2**64) tell whether two texts have the same paragraphs.
-The others (modulo 2**16) get +1 or -1 for each word and the one before it; their
+The others (modulo 2**32) get +1 or -1 for each word and the one before it; their
 products estimate how much two texts have in common.
 """
 
@@ -27,7 +27,7 @@ _CASED = byte_values(lower=False)
 
 
 def fingerprint_vectors(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """A fingerprint per text as bytes: ``EXACT_LANES`` of 64 bits, then ``LANES`` of 16 bits."""
+    """A fingerprint per text as bytes: ``EXACT_LANES`` of 64 bits, then ``LANES`` of 32 bits."""
     texts = len(offsets) - 1
     starts, ends = runs(data != 10, offsets)
     hashes = range_hashes(_CASED[data], starts, ends)
@@ -41,14 +41,14 @@ def fingerprint_vectors(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     pairs = mix(words * np.uint64(3) + np.concatenate([np.zeros(min(1, len(words)), np.uint64), before]))
     cell = (np.searchsorted(offsets, first, "right") - 1) * LANES + (pairs % np.uint64(LANES)).astype(np.int64)
     signs = np.where(pairs >> np.uint64(63), 1.0, -1.0)
-    near = np.bincount(cell, signs, texts * LANES).astype(np.int64).astype(np.uint16).reshape(texts, LANES)
+    near = np.bincount(cell, signs, texts * LANES).astype(np.int64).astype(np.uint32).reshape(texts, LANES)
     return np.hstack([exact.view(np.uint8), near.view(np.uint8)])
 
 
 def combine(a: bytes, b: bytes, sign: int = 1) -> bytes:
     """The fingerprint of all paragraphs of two texts, or (``sign`` -1) of the first without those of the second."""
     parts = []
-    for kind, part in ((np.uint64, slice(0, 8 * EXACT_LANES)), (np.uint16, slice(8 * EXACT_LANES, None))):
+    for kind, part in ((np.uint64, slice(0, 8 * EXACT_LANES)), (np.uint32, slice(8 * EXACT_LANES, None))):
         x, y = (np.frombuffer(v[part], kind) for v in (a, b))
         parts.append((x + y if sign > 0 else x - y).tobytes())
     return b"".join(parts)
@@ -57,7 +57,7 @@ def combine(a: bytes, b: bytes, sign: int = 1) -> bytes:
 def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """How alike the texts of two rows of fingerprints are, from 0 to 1: 1 if equal, about 0 if unrelated."""
     same = (a == b).all(1)
-    x, y = (v[:, 8 * EXACT_LANES:].copy().view(np.int16).astype(float) for v in (a, b))
+    x, y = (v[:, 8 * EXACT_LANES:].copy().view(np.int32).astype(float) for v in (a, b))
     size = (x * x).sum(1) + (y * y).sum(1)
     return np.where(same, 1.0, np.clip(2 * (x * y).sum(1) / np.maximum(size, 1), 0, 1))
 

@@ -22,6 +22,11 @@ def test_paragraphs_add_up_in_any_order():
     assert len({a, b, both, *(v.tobytes() for v in fingerprint("One two", "two one", ""))}) == 6
 
 
+def test_one_word_repeated_very_often_still_counts():
+    vectors = fingerprint("again " * 48_000, "again " * 32_000 + " ".join(words(1, 16_000, 5000)))
+    assert fp.likeness(vectors[:1], vectors[1:])[0] > 0.8
+
+
 def test_every_text_is_compared_with_the_next(spark):
     texts = [None, "", "ab", "é" * 7] + [" ".join(words(i, 5 + 17 * i % 300, 5000)) for i in range(60)]
     got = {r.doc_id: r for r in fp.compared_with_edits(documents(spark, texts, first_id=3)).collect()}
