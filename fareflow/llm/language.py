@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from fareflow.llm.text import each_text, folded_characters, held_out, ngram_hashes, text_blocks, with_results
 
 SIZE = 4
+#: Blanks before and after each text, as between sentences.
+PADDING = 2
 SLOT_BITS = 16
 #: Odd multipliers of the filter's hash functions.
 HASHES = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)
@@ -41,6 +43,16 @@ def _places(hashes: np.ndarray) -> list[np.ndarray]:
     return [(hashes * np.uint32(m)) >> np.uint32(32 - SLOT_BITS) for m in HASHES]
 
 
+def ngrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each text's n-grams, and the row of each; blanks at both ends give even a single letter some."""
+    codes, rows = folded_characters(data, offsets)
+    texts = len(offsets) - 1
+    padded = np.full(len(codes) + 2 * PADDING * texts, 32, codes.dtype)
+    padded[np.arange(len(codes)) + PADDING * (2 * rows.astype(np.int64) + 1)] = codes
+    lengths = np.bincount(rows, minlength=texts) + 2 * PADDING
+    return ngram_hashes(padded, np.repeat(np.arange(texts, dtype=np.int32), lengths), SIZE, 32)
+
+
 def build_filter(profiles: dict[str, np.ndarray]) -> LanguageFilter:
     """The filter of languages with these n-gram hashes."""
     languages = sorted(profiles)
@@ -60,8 +72,7 @@ def learn(docs: DataFrame, texts: int = TEXTS) -> LanguageFilter:
 
     def counted(batches):
         for block, data, offsets in text_blocks(batches, 2_000_000):
-            codes, rows = folded_characters(data, offsets)
-            hashes, rows = ngram_hashes(codes, rows, SIZE, 32)
+            hashes, rows = ngrams(data, offsets)
             names, which = np.unique(np.asarray(block.column("lang")).astype(str), return_inverse=True)
             pairs, counts = np.unique(which[rows].astype(np.int64) << 32 | hashes, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(names[pairs >> 32].tolist(), pa.string()),
@@ -83,8 +94,7 @@ def identify(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     count = len(model.languages)
 
     def found(data, offsets):
-        codes, rows = folded_characters(data, offsets)
-        hashes, rows = ngram_hashes(codes, rows, SIZE, 32)
+        hashes, rows = ngrams(data, offsets)
         texts = len(offsets) - 1
         places, total = _places(hashes), np.maximum(1, np.bincount(rows, minlength=texts))
         hits = []

@@ -80,3 +80,10 @@ def test_languages_are_told_apart(spark, tmp_path):
     assert [got[i].lang_pred for i in (400, 401, 402)] == ["und"] * 3
     assert got[403].lang_pred in sounds and len(got) == 404
     assert language.identify(docs, language.learn(docs.limit(0))).where("lang_pred = 'und'").count() == 404
+
+
+def test_texts_of_one_to_three_letters_have_a_language(spark):
+    texts = ["a ka mi. a to", "ø blå. ø sjø"] * 20  # made-up languages
+    model = language.learn(documents(spark, texts, langs=["aa", "bb"] * 20))
+    got = language.identify(documents(spark, ["ø", "sjø", "a", "mi"]), model).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in got] == ["bb", "bb", "aa", "aa"] and all(r.score > 0 for r in got)
