@@ -124,11 +124,11 @@ def upper_bounds(sketches: dict[str, np.ndarray], queries: np.ndarray, best: int
 QUERY = np.dtype([(name, np.int64) for name in ("item_id", "term", "weight", "least", "last")])
 
 
-def candidates(index: DataFrame, weights: DataFrame, best: int | None = None) -> DataFrame:
+def candidates(index: DataFrame, weights: DataFrame, blocks: int, best: int | None = None) -> DataFrame:
     """``item_id, row, doc_id, bound`` of the documents whose bounds reach ``least`` and ``last`` of an item's ``weights``."""
-    blocks = -(-weights.count() // BLOCK_TERMS)
-    queries = weights.groupBy(F.expr(f"pmod(xxhash64(item_id), {max(1, blocks)})").alias("block")).agg(
-        *(F.collect_list(F.struct(*QUERY.names)[name]).alias(name) for name in QUERY.names)).drop("block")
+    queries = weights.groupBy(F.expr(f"pmod(xxhash64(item_id), {blocks})").alias("block")).agg(
+        F.collect_list(F.struct(*QUERY.names)).alias("asked"))
+    queries = stored(queries.select(*(F.col("asked")[name].alias(name) for name in QUERY.names)))
     lists = "rows array<long>, ids array<long>, dampings array<long>, sizes array<int>, entries array<int>"
     sketches = index.where("doc_id IS NOT NULL AND n_terms > 0").select("row", "doc_id", "damping", "sketch").mapInArrow(packed, lists)
 
@@ -176,19 +176,21 @@ def ranked_search(docs: DataFrame, items: DataFrame, k: int = 20) -> DataFrame:
     documents, length = index.where("n_terms > 0").agg(F.count("*"), F.coalesce(F.sum("n_terms"), F.lit(0))).first()
     index = index.withColumn("damping", F.expr(f"75L + (25L * n_terms * {documents}L) div {max(1, length)}L"))
 
-    items = items.where("item_id IS NOT NULL").select(F.col("item_id").alias("doc_id"), "text").distinct()
-    asked = term_index(items).select(F.col("doc_id").alias("item_id"), F.explode(F.arrays_zip("terms", "times")).alias("t"))
-    asked = stored(asked.groupBy("item_id", F.col("t.terms").alias("term")).agg(F.sum("t.times").alias("n")))
+    items = term_index(items.where("item_id IS NOT NULL").select(F.col("item_id").alias("doc_id"), "text"))
+    asked = items.groupBy(F.col("doc_id").alias("item_id")).agg(F.collect_set(F.arrays_zip("terms", "times")).alias("texts"))
+    asked = asked.select("item_id", F.explode(F.flatten("texts")).alias("t"))
+    asked = stored(asked.select("item_id", F.col("t.terms").alias("term"), F.col("t.times").cast("long").alias("n")))
     holders = index.select(F.explode("terms").alias("term")).join(asked.select("term"), "term", "left_semi").groupBy("term").count()
     weight = F.floor(1000 * F.log(F.lit(2.0 * documents + 2) / (2 * F.col("count") + 1)))
     weights = stored(asked.join(holders, "term").select("item_id", "term", (F.col("n") * weight).alias("weight")).where("weight > 0"))
 
+    blocks = 1 + weights.count() // BLOCK_TERMS
     start = weights.withColumns({"least": F.lit(0), "last": F.lit(-2**63)})
-    first = stored(highest(candidates(index, start, 2 * k), 2 * k, "bound"))
+    first = stored(highest(candidates(index, start, blocks, 2 * k), 2 * k, "bound"))
     threshold = highest(exact_scores(index, weights, first), k, "score").where(F.col("rank") == k).select(
         "item_id", F.col("score").alias("least"), F.col("doc_id").alias("last"))
     reach = weights.join(threshold, "item_id", "left").fillna({"least": 0, "last": -2**63})
-    rest = stored(candidates(index, reach))
+    rest = stored(candidates(index, reach, blocks))
     return highest(exact_scores(index, weights, rest), k, "score").select("item_id", "rank", "doc_id", "score")
 
 
