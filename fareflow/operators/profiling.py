@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fareflow.functions.stats import approx_quantiles, chi_square_upper_tail, corrected_skewness
-from fareflow.operators.ranking import frequency_quantiles
+from fareflow.operators.ranking import around_quantiles, frequency_quantiles
 from fareflow.session import checkpoint_dir
 
 
@@ -32,18 +32,30 @@ def _as_value_text(df: DataFrame, col: str) -> Column:
     return c.cast("string")
 
 
+#: Rows from which a sketch narrows the values down first, and its accuracy.
+SKETCHED_ROWS = 2_000_000
+SKETCH_ACCURACY = 10_000
+#: Distinct values of a column that one task may sort.
+SORTED_VALUES = 2_000_000
+
+
 def quantile_table(df: DataFrame, cols: list[str], probs: list[float]) -> DataFrame:
     """Exact interpolated quantiles of each column: ``(column_name, q)`` with ``q`` in ``probs`` order.
 
-    Values are counted per ``(column, value)`` (combined map-side), and running
-    totals over that frequency table tell which values stand around each position,
-    so no task holds all distinct values of a column.  A column without values gets
-    a null ``q``.
+    Values are counted per ``(column, value)`` (combined map-side), and running totals
+    over that frequency table tell which values stand around each position.  Of large
+    tables a first scan brackets the positions, so that the second one counts only the
+    values inside the brackets one by one, however many distinct ones there are.  A
+    column without values gets a null ``q``.
     """
+    rows = apart = df.count()
+    if rows > SKETCHED_ROWS:
+        df = around_quantiles(df, cols, probs, SKETCH_ACCURACY)
+        apart = 6 * rows * len(probs) // SKETCH_ACCURACY  # brackets, their margins and the sketch's own error
     long = (df.select(F.posexplode(F.array(*[F.col(c).cast("double") for c in cols])).alias("k", "v"))
             .where(F.col("v").isNotNull()))
     freq = long.groupBy("k", "v").agg(F.count(F.lit(1)).alias("n"))
-    q = frequency_quantiles(freq, "k", "v", "n", probs)
+    q = frequency_quantiles(freq, "k", "v", "n", probs, few=apart <= SORTED_VALUES)
     names = df.sparkSession.createDataFrame([(i, c) for i, c in enumerate(cols)],
                                             "k int, column_name string")
     return names.join(F.broadcast(q), "k", "left").select("k", "column_name", "q")

@@ -57,12 +57,18 @@ def rank_descending(df: DataFrame, by: str, name: str) -> DataFrame:
     return df.join(ranks, F.col(by).eqNullSafe(F.col("__value"))).drop("__value")
 
 
-def frequency_quantiles(counts: DataFrame, key: str, value: str, n: str, probs: list[float]) -> DataFrame:
+def frequency_quantiles(counts: DataFrame, key: str, value: str, n: str, probs: list[float],
+                        few: bool = False) -> DataFrame:
     """``(key, q)``: exact quantiles of each key's values, interpolated at p * (rows - 1), in ``probs`` order.
 
     ``counts`` has one row per key and distinct non-null value, which occurred ``n`` times.
+    With ``few``, the caller knows that a task can hold the values of a key.
     """
-    upto = running_total(counts, [F.col(value)], "__upto", n, within=[key])
+    if few:
+        order = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+        upto = counts.withColumn("__upto", F.sum(n).over(order))
+    else:
+        upto = running_total(counts, [F.col(value)], "__upto", n, within=[key])
     rows = upto.groupBy(F.col(key).alias("__key")).agg(F.max("__upto").alias("__rows"))
     placed = upto.join(F.broadcast(rows), F.col(key).eqNullSafe(F.col("__key")))
 
@@ -77,3 +83,41 @@ def frequency_quantiles(counts: DataFrame, key: str, value: str, n: str, probs:
         low, high, at = F.col(f"__low{i}"), F.col(f"__high{i}"), position(p)
         quantiles.append(F.when(low == high, low).otherwise((F.ceil(at) - at) * low + (at - F.floor(at)) * high))
     return placed.groupBy(key, "__rows").agg(*found).select(key, F.array(*quantiles).alias("q"))
+
+
+def around_quantiles(df: DataFrame, cols: list[str], probs: list[float], accuracy: int) -> DataFrame:
+    """``df`` with only those values of ``cols`` left apart that can stand at a quantile of ``probs``.
+
+    A quantile sketch brackets each position; its rank error is at most rows / ``accuracy``,
+    and the brackets are twice as wide on either side, so ``df`` should have many times
+    ``accuracy`` rows.  Values between two brackets become the upper end of the lower one,
+    which changes no running total before a position, so the exact quantiles stay the same
+    while all other values share a few groups.
+    """
+    margin = 2 / accuracy
+    edges = [p + side for p in sorted(probs) for side in (-margin, margin)]
+    asked = [min(max(e, 0.0), 1.0) for e in edges]
+    sketched = df.agg(*[F.percentile_approx(F.col(c).cast("double"), asked, accuracy).alias(f"b{i}")
+                        for i, c in enumerate(cols)]).first()
+    narrowed = {}
+    for c, found in zip(cols, sketched, strict=True):
+        if found is None:
+            continue
+        brackets: list[list] = []
+        for k in range(0, len(edges), 2):
+            low = found[k] if edges[k] > 0 else None
+            high = found[k + 1] if edges[k + 1] < 1 else None
+            if brackets and (low is None or brackets[-1][1] is None or low <= brackets[-1][1]):
+                brackets[-1][1] = high
+            else:
+                brackets.append([low, high])
+        x, value, below = F.col(c).cast("double"), None, brackets[0][0]
+        for low, high in brackets:
+            if low is not None:
+                gap = x < F.lit(low)
+                value = F.when(gap, F.lit(below)) if value is None else value.when(gap, F.lit(below))
+            inside = F.lit(True) if high is None else x <= F.lit(high)
+            value = F.when(inside, x) if value is None else value.when(inside, x)
+            below = high
+        narrowed[c] = F.when(x.isNotNull(), value.otherwise(F.lit(below)))
+    return df.select(*[narrowed.get(c, F.col(c).cast("double")).alias(c) for c in cols])

@@ -163,6 +163,27 @@ def test_quantiles_and_skewness(spark):
     assert short.skewness is None
 
 
+@pytest.mark.parametrize("sorted_values", [0, 10**6])
+def test_quantiles_of_large_tables_are_exact(spark, monkeypatch, sorted_values):
+    """Sketched brackets leave the answer as it is, with heavy ties, few values and none; checked by sorting."""
+    monkeypatch.setattr(profiling, "SKETCHED_ROWS", 1000)
+    monkeypatch.setattr(profiling, "SKETCH_ACCURACY", 200)
+    monkeypatch.setattr(profiling, "SORTED_VALUES", sorted_values)
+    rows = [(math.sin(i) * 1e6, float(i % 7 == 0) * i, float(i % 3), None, -5.0 if i < 3990 else None) for i in range(4001)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double, e double").repartition(5)
+    probs = [0.5, 0.0, 0.01, 0.25, 0.252, 0.999, 1.0]
+    found = profiling.fit_quantiles(df, df.columns, probs)
+    assert found.pop("d") is None
+    for name, answers in found.items():
+        values = sorted(v for v in (r["abcde".index(name)] for r in rows) if v is not None)
+        for p, answer in zip(probs, answers, strict=True):
+            at = p * (len(values) - 1)
+            low, high = values[math.floor(at)], values[math.ceil(at)]
+            assert answer == pytest.approx(low + (at - math.floor(at)) * (high - low), rel=1e-12), (name, p)
+    narrow = profiling.around_quantiles(df, ["a"], [0.5], 200)
+    assert narrow.distinct().count() < 200  # of 4,001 distinct values
+
+
 def test_correlation_is_null_for_constant_and_symmetric(spark):
     df = spark.createDataFrame([(1.0, 2.0, 5.0), (2.0, 4.1, 5.0), (3.0, 5.9, 5.0), (None, 1.0, 5.0)],
                                "a double, b double, c double")
