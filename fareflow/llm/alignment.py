@@ -27,6 +27,8 @@ from fareflow.llm.tables import stored
 from fareflow.llm.text import default_tokenizer, mix, with_results
 from fareflow.llm.words import ByteLevel, Words, spread, word_starts
 
+#: Words whose alignment a task remembers; each takes some 200 bytes.
+REMEMBERED = 300_000
 #: Distinct pairs in one part of the hash function.
 PART = 1 << 16
 #: Vectors that one task adds up.
@@ -55,7 +57,7 @@ class Aligner:
             for i, p in zip(ids, map(self.second.id_to_piece, ids), strict=True)])
         self.digits = flat_bytes([b"%d," % i for i in range(max(len(self.first.sizes), len(ids)))])
         self.space = [self.second.piece_to_id("▁")]
-        self.words = Words(self.align)
+        self.words = Words(self.align, REMEMBERED)
 
     def align(self, words: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each word, which starts with a space: its groups as text, its pairs, and three numbers.

@@ -18,7 +18,7 @@ from fareflow.llm.text import byte_values, range_hashes
 
 #: Words that a task remembers, and values for each of them on average.
 REMEMBERED = 1_500_000
-VALUES = 8
+VALUES = 32
 #: Words with more bytes go to the library that takes any length.
 LONG = 1000
 #: How the vocabulary's texts are split before tokens are merged.
@@ -54,8 +54,8 @@ class Words:
     values of all words end to end and the number of values of each word.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], list[tuple[np.ndarray, np.ndarray]]]) -> None:
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[bytes]], list[tuple[np.ndarray, np.ndarray]]], remembered: int | None = None) -> None:
+        self.encode, self.remembered = encode, remembered or REMEMBERED
         self.forget()
 
     def forget(self) -> None:
@@ -65,7 +65,7 @@ class Words:
         """The entry of each word of a block; entries hold until the next call."""
         ends = np.append(starts, len(data))[1:]
         hashes, first, which = np.unique(range_hashes(CASED[data], starts, ends), return_index=True, return_inverse=True)
-        if len(self.hashes) > REMEMBERED or any(len(values) > VALUES * REMEMBERED for values, _, _ in self.fields):
+        if len(self.hashes) > self.remembered or any(len(values) > VALUES * self.remembered for values, _, _ in self.fields):
             self.forget()
         at = np.searchsorted(self.hashes, hashes)
         new = np.append(self.hashes, 0)[at] != hashes
