@@ -68,7 +68,8 @@ def identifiers(text: str) -> list[tuple[int, int, int]]:
     """Plain identifiers as (kind, start, end), by kind as in ``KINDS``, then by start; ends are exclusive."""
     found = [(0, *span) for span in emails(text)] if "@" in text else []
     if DIGIT.search(text):
-        found += [(1, *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+        found += [(1, *m.span()) for m in IP.finditer(text)
+                  if all(len(p) < 4 and int(p or 0) < 256 for p in (part.lstrip("0") for part in m[0].split(".")))]
         for m in CARD.finditer(text):
             digits = m[0].replace(" ", "").replace("-", "")
             if 16 <= len(digits) <= 19 and luhn(digits):
@@ -122,7 +123,11 @@ def normalised(text: str) -> tuple[str, list[tuple[int, int, int]]]:
 
 
 def disguised(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """Identifiers that only the normalised text shows, as spans of ``text``; none overlaps a plain one of its kind."""
+    """Identifiers that only the normalised text shows, as spans of ``text``.
+
+    One may contain or overlap an identifier of ``plain``, by kind and start; one within a
+    plain identifier of its kind is left out.
+    """
     copy, pieces = normalised(text)
     if copy == text:
         return []
@@ -136,7 +141,9 @@ def disguised(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[int, i
     found = []
     for kind, a, b in identifiers(copy):
         start, end = source(a)[0], source(b - 1)[1]
-        if text[start:end] != copy[a:b] and not any(k == kind and start < e and s < end for k, s, e in plain):
+        before = bisect_right(plain, (kind, start, len(text))) - 1
+        within = before >= 0 and plain[before][0] == kind and end <= plain[before][2]
+        if text[start:end] != copy[a:b] and not within:
             found.append((kind, start, end))
     return found
 

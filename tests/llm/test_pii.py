@@ -54,12 +54,31 @@ def test_disguised_identifiers_map_to_their_source():
     }
     for text, span in cases.items():
         plain = pii.identifiers(text)
-        found = [text[a:b] for _, a, b in pii.disguised(text, [])]
+        found = [text[a:b] for _, a, b in pii.disguised(text, plain)]
         assert span in found, (text, found, plain)
     for clean in ["look at the dot com boom", "one at a time", "two three four", "at noon (at) home", "naïve café", " " * 200_000]:
         assert pii.disguised(clean, []) == []
 
 
+def test_disguised_identifiers_around_plain_ones_are_found_and_redacted_whole():
+    cases = {
+        "ask john.d\u043ee@example.com now": ("john.d\u043ee@example.com", "ask [EMAIL] now"),  # a Cyrillic letter in the name
+        "ask jo@mail.example [dot] com now": ("jo@mail.example [dot] com", "ask [EMAIL] now"),
+        "call +1 555 010 2030 four five now": ("+1 555 010 2030 four five", "call [PHONE] now"),
+    }
+    for text, (span, clean) in cases.items():
+        plain = pii.identifiers(text)
+        assert plain and span in [text[a:b] for _, a, b in pii.disguised(text, plain)], text
+        assert pii.redacted(text) == clean
+
+
+def test_very_long_numbers_are_no_addresses():
+    zeros = "0" * 5000
+    assert pii.identifiers(f"1.2.3.{zeros}") == [(1, 0, 5006)]  # still the number 0
+    assert pii.identifiers(f"1.2.3.{zeros[:-1]}7") == [(1, 0, 5006)]
+    assert pii.identifiers("1.2.3." + "9" * 5000) == []
+
+
 def test_query_columns_and_redaction(spark, tmp_path):
     texts = [None, "", "mail a@b.cd, c@d.ef", "call +1 555 010 2030 or jo [at] b [dot] com", "nothing"]
     docs = documents(spark, texts).withColumnRenamed("source", "spans")
