@@ -34,7 +34,7 @@ PART = 1 << 16
 #: Vectors that one task adds up.
 FAN_IN = 256
 #: Texts whose pairs are looked up together.
-TEXTS = 2000
+TEXTS = 1000
 #: A pair is one number: the first token's id times this, plus the second's.
 SHIFT = 1 << 24
 
@@ -120,9 +120,9 @@ def align_texts(docs: DataFrame, byte_path: str, piece_path: str, with_groups: b
         numbers = machine.words.values(2, entries)[0].reshape(-1, 3)
         numbers = np.diff(np.concatenate([np.zeros((1, 3), np.int64), np.cumsum(numbers, axis=0)])[texts], axis=0)
         none = empty | (numbers[:, 2] > 0)
-        written, at = machine.words.values(0, entries)
-        written, at = written.tobytes(), at[texts]
-        groups = [b"" if skip else written[a:b - 1] for skip, a, b in zip(none, at[:-1].tolist(), at[1:].tolist(), strict=True)]
+        # Text by text, as the written ids are several times as long as the block.
+        groups = [b"" if skip else machine.words.values(0, entries[a:b])[0].tobytes()[:-1]
+                  for skip, a, b in zip(none, texts[:-1].tolist(), texts[1:].tolist(), strict=True)]
         pairs, at = machine.words.values(1, entries)
         counts = np.diff(at[texts])
         owners = np.repeat(np.arange(len(none)), counts)
@@ -194,7 +194,7 @@ def pair_counts(links: DataFrame) -> tuple[DataFrame, int]:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vectors = {}
         for batch in batches:
-            for part, numbers, _, times, keys in _numbered(batch):
+            for part, numbers, times, keys in _numbered(batch):
                 vector = vectors.setdefault(part, np.zeros(len(keys), np.int64))
                 vector += np.bincount(numbers, times, len(keys)).astype(np.int64)
         task = TaskContext.get().partitionId()
@@ -202,41 +202,52 @@ def pair_counts(links: DataFrame) -> tuple[DataFrame, int]:
             yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([task], pa.int64()), pa.array([vector.tobytes()])], names)
 
     names, vector = ["part", "task", "counts"], "part long, task long, counts binary"
-    vectors = _dealt(links, parts).join(functions, "part").mapInArrow(counted, vector)
+    vectors = _dealt(links, parts, by_text=False).join(functions, "part").mapInArrow(counted, vector)
     vectors = vectors.groupBy("part", F.floor(F.col("task") / FAN_IN)).applyInArrow(_added, vector)
     vectors = vectors.groupBy("part").applyInArrow(_added, vector)
     return stored(functions.join(vectors.drop("task"), "part")), parts
 
 
-def _dealt(links: DataFrame, parts: int) -> DataFrame:
-    """The pairs of ``links`` by part of the hash function, a list for each part and ``TEXTS`` texts."""
+def _dealt(links: DataFrame, parts: int, by_text: bool) -> DataFrame:
+    """The pairs of ``links`` by part of the hash function, a list for each part and ``TEXTS`` texts.
+
+    ``by_text`` keeps the texts apart, with their ``rows`` and how many ``pairs`` each has;
+    else equal pairs are added up, which leaves little to move.
+    """
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), TEXTS):
                 texts = batch.slice(start, TEXTS)
                 pairs, times = (np.asarray(texts.column(c).flatten()) for c in ("pairs", "times"))
-                rows = np.repeat(np.asarray(texts.column("row")), np.asarray(texts.column("pairs").value_lengths()))
+                rows = np.asarray(texts.column("row"))
+                owners = np.repeat(np.arange(len(rows), dtype=np.int32), np.asarray(texts.column("pairs").value_lengths()))
+                if not by_text:
+                    pairs, which = np.unique(pairs, return_inverse=True)
+                    times, rows, owners = np.bincount(which, times, len(pairs)).astype(np.int64), rows[:0], owners[:0]
                 part = pairs % parts
                 for p in np.unique(part).tolist():
-                    lists = [pa.array(c[part == p]) for c in (rows, pairs, times)]
+                    own = part == p
+                    sizes = np.bincount(owners[own], minlength=len(rows)) if by_text else owners
+                    lists = [pa.array(c) for c in (rows[sizes > 0], sizes[sizes > 0].astype(np.int32), pairs[own], times[own].astype(np.int64))]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([p]), *(pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in lists)],
-                        ["part", "rows", "pairs", "times"])
+                        ["part", "rows", "row_sizes", "pairs", "times"])
 
-    return links.select("row", "pairs", "times").mapInArrow(listed, "part long, rows array<long>, pairs array<long>, times array<int>")
+    return links.select("row", "pairs", "times").mapInArrow(
+        listed, "part long, rows array<long>, row_sizes array<int>, pairs array<long>, times array<long>")
 
 
 def _numbered(batch: pa.RecordBatch) -> Iterator[tuple]:
-    """For each list of pairs with its part of the table: part, numbers, rows, times and the part's pairs."""
+    """For each list of pairs with its part of the table: part, numbers, times and the part's pairs."""
     for k in range(len(batch)):
-        rows, pairs, times, sizes = (np.asarray(batch.column(c)[k].values) for c in ("rows", "pairs", "times", "sizes"))
+        pairs, times, sizes = (np.asarray(batch.column(c)[k].values) for c in ("pairs", "times", "sizes"))
         filled = np.unpackbits(np.frombuffer(batch.column("filled")[k].as_buffer(), np.uint8), count=int(sizes.sum())).astype(bool)
         keys = np.frombuffer(batch.column("keys")[k].as_buffer(), np.int64)
         numbers = hash_numbers(pairs, sizes.tolist(), filled)
         if (numbers < 0).any() or (keys[numbers] != pairs).any():
             raise ValueError("a pair of tokens is missing from the hash function")
-        yield batch.column("part")[k].as_py(), numbers, rows, times, keys
+        yield batch.column("part")[k].as_py(), numbers, times, keys
 
 
 def table_rows(table: DataFrame) -> DataFrame:
@@ -261,13 +272,14 @@ def link_totals(links: DataFrame, table: DataFrame, parts: int) -> DataFrame:
 
     def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for (_, numbers, rows, times, keys), counts in zip(_numbered(batch), batch.column("counts").to_pylist(), strict=True):
-                counts = np.frombuffer(counts, np.int64)[numbers]
-                first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+            for k, (_, numbers, times, keys) in enumerate(_numbered(batch)):
+                counts = np.frombuffer(batch.column("counts")[k].as_buffer(), np.int64)[numbers]
+                rows, sizes = (np.asarray(batch.column(c)[k].values) for c in ("rows", "row_sizes"))
+                first = np.cumsum(sizes) - sizes
                 sums = [np.add.reduceat(v, first) for v in (times * (counts == most[keys[numbers] % SHIFT]), times * counts)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (rows[first], *sums)], ["row", "n_best", "count_sum"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (rows, *sums)], ["row", "n_best", "count_sum"])
 
-    found = _dealt(links, parts).join(table, "part").mapInArrow(looked_up, "row long, n_best long, count_sum long")
+    found = _dealt(links, parts, by_text=True).join(table, "part").mapInArrow(looked_up, "row long, n_best long, count_sum long")
     return found.groupBy("row").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
 
 
