@@ -52,13 +52,17 @@ def histogram(df: DataFrame, cols: list[str], bins: int = 10) -> DataFrame:
                          (lower + F.col("__w")).alias("upper"), "trips")
 
 
+#: Bandwidths beyond which a Gaussian kernel is 0 in double precision.
+KERNEL_REACH = 39
+
+
 def density_curve(df: DataFrame, col: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density on ``points`` evenly spaced x values, Scott-style bandwidth.
 
     h = s * n^(-1/5) with s the sample deviation; x runs from min - 3h to
     max + 3h.  Values are first reduced to ``(value, weight)`` pairs (a
-    partial aggregate), so the kernel is evaluated once per distinct value and
-    grid point.  No rows when n < 2 or s = 0.
+    partial aggregate), and the kernel is evaluated once per distinct value and
+    grid point within ``KERNEL_REACH`` bandwidths.  No rows when n < 2 or s = 0.
     """
     x = F.col(col)
     st = fit_statistics(df, {"n": F.count(x), "s": F.stddev_samp(x), "lo": F.min(x), "hi": F.max(x)})
@@ -71,15 +75,19 @@ def density_curve(df: DataFrame, col: str, points: int = 200) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("__w"))
     norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
     step = (stop - start) / (points - 1)
-    # Each distinct value contributes to every grid point: a fixed number of
-    # generated rows per value, summed per point with partial aggregation.
-    spread = weights.select("__w", "__v", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+    # The nearest grid points on either side, so that each value has at least one.
+    first, last = (F.least(F.lit(points - 1), F.greatest(F.lit(0), edge)).cast("int") for edge in (
+        F.floor((F.col("__v") - F.lit(KERNEL_REACH * h + start)) / F.lit(step)),
+        F.ceil((F.col("__v") + F.lit(KERNEL_REACH * h - start)) / F.lit(step))))
+    near = weights.withColumns({"__first": first, "__last": last})
+    spread = near.select("__w", "__v", F.explode(F.sequence("__first", "__last")).alias("point"))
     gx = F.lit(start) + F.col("point") * F.lit(step)
     contrib = F.col("__w") * F.exp(-F.pow((gx - F.col("__v")) / F.lit(h), 2) / 2)
     sums = spread.groupBy("point").agg(F.sum(contrib).alias("__s"))
-    return sums.select(F.col("point").cast("int").alias("point"),
-                       (F.lit(start) + F.col("point") * F.lit(step)).alias("x"),
-                       (F.col("__s") * F.lit(norm)).alias("density"))
+    grid = df.sparkSession.range(points).select(F.col("id").cast("int").alias("point"))
+    return grid.join(F.broadcast(sums), "point", "left").select(
+        "point", (F.lit(start) + F.col("point") * F.lit(step)).alias("x"),
+        (F.coalesce("__s", F.lit(0.0)) * F.lit(norm)).alias("density"))
 
 
 def box_summary(df: DataFrame, cols: list[str], approx: bool = False,

@@ -223,6 +223,21 @@ def test_histogram_puts_maximum_in_last_bin(spark):
     assert [(r.bin, r.lower, r.upper, r.trips) for r in const] == [(0, 3.0, 3.0, 2)]
 
 
+def test_density_curve_equals_the_full_sum_over_far_values(spark):
+    """One value far outside leaves grid points that no kernel reaches."""
+    values = [math.sin(i) for i in range(3000)] + [1e7]
+    rows = sorted(tuple(r) for r in chart_data.density_curve(one_col(spark, [*values, None]), "x", 40).collect())
+    mean = sum(values) / len(values)
+    h = math.sqrt(sum((v - mean) ** 2 for v in values) / (len(values) - 1)) * len(values) ** -0.2
+    start = min(values) - 3 * h
+    step = (max(values) + 3 * h - start) / 39
+    assert [r[0] for r in rows] == [*range(40)]
+    for point, x, density in rows:
+        full = sum(math.exp(-((x - v) / h) ** 2 / 2) for v in values) / (len(values) * h * math.sqrt(2 * math.pi))
+        assert x == pytest.approx(start + point * step) and density == pytest.approx(full, rel=1e-9, abs=1e-300)
+    assert 0.0 in [r[2] for r in rows]
+
+
 def test_box_summary_whiskers(spark):
     df = one_col(spark, [1.0, 2.0, 3.0, 4.0, 100.0])
     row = chart_data.box_summary(df, ["x"]).first()
