@@ -216,6 +216,7 @@ def _dealt(links: DataFrame, parts: int, by_text: bool) -> DataFrame:
     """
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner.cache_clear()  # a process that encoded texts before gives that memory back
         for batch in batches:
             for start in range(0, len(batch), TEXTS):
                 texts = batch.slice(start, TEXTS)
@@ -240,6 +241,7 @@ def _dealt(links: DataFrame, parts: int, by_text: bool) -> DataFrame:
 
 def _numbered(batch: pa.RecordBatch) -> Iterator[tuple]:
     """For each list of pairs with its part of the table: part, numbers, times and the part's pairs."""
+    aligner.cache_clear()
     for k in range(len(batch)):
         pairs, times, sizes = (np.asarray(batch.column(c)[k].values) for c in ("pairs", "times", "sizes"))
         filled = np.unpackbits(np.frombuffer(batch.column("filled")[k].as_buffer(), np.uint8), count=int(sizes.sum())).astype(bool)
