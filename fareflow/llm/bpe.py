@@ -256,5 +256,6 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenize_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents with their token ids, ready for training; ``decoded`` is left out."""
-    return encode_and_decode(docs, default_tokenizer("byte_bpe_50k.json")).drop("decoded")
+    """The documents with their token ids as ``ids``, ready for training; a null text has none."""
+    path = default_tokenizer("byte_bpe_50k.json")
+    return with_results(docs, "ids array<int>", lambda data, offsets: [encode_texts(transducer(path), data, offsets)])

@@ -62,3 +62,11 @@ def test_rows_without_text(spark):
     rows = bpe.encode_and_decode(docs, PATH).orderBy("doc_id").collect()
     assert [(r.ids, r.decoded) for r in rows] == [([], ""), ([], ""), ([1026, 338], "It's")]
     assert bpe.encode_and_decode(docs.limit(0), PATH).count() == 0
+
+
+def test_tokenized_documents_keep_their_columns(spark, library):
+    docs = documents(spark, ["two words", None, "é"]).withColumnRenamed("source", "decoded")
+    got = bpe.tokenize_documents(spark, docs, "")
+    assert got.columns == [*docs.columns, "ids"]
+    for r in got.collect():
+        assert r.ids == library.encode(r.text or "", add_special_tokens=False).ids and r.decoded == "s0"
