@@ -5,8 +5,9 @@ columns it needs:
 
 1. one grouped fitting pass collects every value to be encoded, every
    location text, the frequency tables of the quantile columns and the
-   moments of the positive amounts (map-side combined, so only distinct
-   values shuffle);
+   sums of the positive amounts (map-side combined, so only distinct values
+   shuffle); stored jobs keep it per input file, so that new data costs a scan
+   of the new files only;
 2. the final pass applies row rules, fitted literals, broadcast dictionaries
    and broadcast coordinates, and is written out.
 
@@ -16,6 +17,7 @@ stored, which also cuts their lineage, before they are joined back.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +30,8 @@ from fareflow.operators import cleaning, encoding, locations, relational
 from fareflow.operators.ranking import frequency_quantiles
 from fareflow.session import checkpoint_dir, dataset_store
 from fareflow.sources import fs, sinks
-from fareflow.sources.readers import TripTables
+from fareflow.sources.file_aggregates import FILE, aggregate_files
+from fareflow.sources.readers import TripTables, spread_small_input
 
 # Fixed rows that the lookup table logs for the arbitrary imputations of the
 # cleaning: (feature_name, old_value, new_value).  The last feature name keeps
@@ -171,15 +174,22 @@ FIT_QUANTILES = {"passenger_count": (FIT_LOCATION + 1, [0.5]), "extra": (FIT_LOC
 FIT_MOMENTS = FIT_LOCATION + 3
 
 
-def fitting_pass(normalized: DataFrame) -> DataFrame:
+# Part of the folder name of stored fits: raise it when the fitting pass or the row rules before it change.
+FIT_VERSION = 1
+_SUMS = ("n", "sum", "squares")
+
+
+def fitting_pass(normalized: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Everything the cleaning fits, in **one** grouped pass over the raw rows.
 
     Each row is unpivoted into ``(f, value, num)`` entries: the coded columns
     after the payment rules and the numeric columns with quantiles (rows that
     will be cleaned only), every location text (all rows), and one entry
     carrying the positive amounts.  Grouping by entry counts each distinct
-    value (``n``, a frequency table for exact quantiles) and accumulates the
-    mean and sample deviation of the positive amounts on the moments entry.
+    value (``n``, a frequency table for exact quantiles) and adds up the positive
+    amounts and their squares on the moments entry.  All of these are sums, so
+    tables of several inputs add up to that of all (:func:`merged_fits`); ``by``
+    names columns of ``normalized`` to keep apart for that.
     Partial aggregation shrinks every task's output to its distinct entries
     before the shuffle; the result is small (distinct values, not trips).
     """
@@ -191,8 +201,9 @@ def fitting_pass(normalized: DataFrame) -> DataFrame:
     fid = {c: F.when(ok, F.lit(i)).alias(f"fid_{c}") for c, i in FIT_CODED.items()}
     fid.update({c: F.when(ok & F.col(c).isNotNull(), F.lit(i)).alias(f"fid_{c}")
                 for c, (i, _p) in FIT_QUANTILES.items()})
+    by = list(by or [])
     prepared = ruled.select(
-        *schemas.GREEN_CODED, "pu_location", "do_location", *FIT_QUANTILES,
+        *by, *schemas.GREEN_CODED, "pu_location", "do_location", *FIT_QUANTILES,
         *fid.values(), F.when(ok, F.lit(FIT_MOMENTS)).alias("fid_moments"),
         *[F.when(F.col(a) > 0, F.col(a)).alias(f"pos_{a}") for a in amounts])
     none_s, none_d = F.lit(None).cast("string"), F.lit(None).cast("double")
@@ -205,11 +216,18 @@ def fitting_pass(normalized: DataFrame) -> DataFrame:
     entries += [entry(F.lit(FIT_LOCATION), value=F.col(c)) for c in ("pu_location", "do_location")]
     entries += [entry(F.col(f"fid_{c}"), num=F.col(c).cast("double")) for c in FIT_QUANTILES]
     entries.append(entry(F.col("fid_moments"), moments=True))
-    long = prepared.select(F.explode(F.array(*entries)).alias("e")).select("e.*").where(F.col("f").isNotNull())
+    long = prepared.select(*by, F.explode(F.array(*entries)).alias("e")).select(*by, "e.*").where(F.col("f").isNotNull())
     aggs = [F.count(F.lit(1)).alias("n")]
     for a in amounts:
-        aggs += [F.avg(f"m_{a}").alias(f"{a}__pos_mean"), F.stddev_samp(f"m_{a}").alias(f"{a}__pos_std")]
-    return long.groupBy("f", "value", "num").agg(*aggs)
+        m = F.col(f"m_{a}")
+        aggs += [F.count(m).alias(f"{a}__n"), F.sum(m).alias(f"{a}__sum"), F.sum(m * m).alias(f"{a}__squares")]
+    return long.groupBy(*by, "f", "value", "num").agg(*aggs)
+
+
+def merged_fits(parts: DataFrame) -> DataFrame:
+    """One fitting table from those of separate inputs, equal to a fitting pass over all of them."""
+    sums = ["n", *[f"{a}__{s}" for a in schemas.GREEN_OUTLIER_AMOUNTS for s in _SUMS]]
+    return parts.groupBy("f", "value", "num").agg(*[F.sum(c).alias(c) for c in sums])
 
 
 def fitted_statistics(fitted: DataFrame) -> dict:
@@ -222,9 +240,12 @@ def fitted_statistics(fitted: DataFrame) -> dict:
                       for i, wanted in (FIT_QUANTILES["passenger_count"], FIT_QUANTILES["extra"]))
     aggs = []
     for a in schemas.GREEN_OUTLIER_AMOUNTS:
-        for stat in ("pos_mean", "pos_std"):
-            aggs.append(F.max(F.when(f == FIT_MOMENTS, F.col(f"{a}__{stat}"))).alias(f"{a}__{stat}"))
-    row = fitted.agg(*aggs).first().asDict()
+        aggs += [F.max(F.when(f == FIT_MOMENTS, F.col(f"{a}__{s}"))).alias(f"{a}__{s}") for s in _SUMS]
+    sums, row = fitted.agg(*aggs).first(), {}
+    for a in schemas.GREEN_OUTLIER_AMOUNTS:
+        n, total, squares = (sums[f"{a}__{s}"] for s in _SUMS)
+        row[f"{a}__pos_mean"] = total / n if n else None
+        row[f"{a}__pos_std"] = math.sqrt(max(squares - total * total / n, 0.0) / (n - 1)) if n and n > 1 else None
     row["passenger_count__median"] = median[0] if median else None
     row["extra__bounds"] = bounds
     return row
@@ -251,9 +272,8 @@ class GreenClean:
     locations: DataFrame
 
 
-def fit_cleaning(spark: SparkSession, normalized: DataFrame, work_dir: str | None):
-    """Run the fitting pass, store it (or checkpoint it), and derive the fitted parts."""
-    fitted = fitting_pass(normalized)
+def fit_cleaning(spark: SparkSession, fitted: DataFrame, work_dir: str | None):
+    """Store a fitting table (or checkpoint it) and derive the fitted parts."""
     if work_dir:
         fitted = sinks.materialize(spark, fitted, f"{work_dir}/_fitted")
     else:
@@ -286,7 +306,7 @@ def clean_green(spark: SparkSession, raw: DataFrame, gazetteer: DataFrame,
     ``fit`` reuses an earlier fit of the same raw trips (see :func:`stored_fit`).
     """
     normalized = normalize_green(raw)
-    fitted, dictionary, stats = fit if fit is not None else fit_cleaning(spark, normalized, work_dir)
+    fitted, dictionary, stats = fit if fit is not None else fit_cleaning(spark, fitting_pass(normalized), work_dir)
     lookup = encoding.append_lookup(dictionary, encoding.lookup_rows(spark, IMPUTATION_LOG_ROWS))
 
     typed = typed_rows(with_parsed_times(normalized), carry)
@@ -316,6 +336,15 @@ def clean_store(spark: SparkSession, data_dir: str) -> str:
     return f"{dataset_store(spark, data_dir, *GREEN_INPUTS)}/green_clean"
 
 
+def file_fits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fitting table of a dataset's raw trips; only files that no earlier run has fitted are read."""
+    tables = TripTables(spark, data_dir)
+    return merged_fits(aggregate_files(
+        tables.green_raw(), tables.path("green_trip_records"),
+        f"{dataset_store(spark, data_dir)}/green_fits-{FIT_VERSION}",
+        lambda rows: fitting_pass(normalize_green(spread_small_input(rows)), [FILE])))
+
+
 def green_clean_is_stored(spark: SparkSession, data_dir: str) -> bool:
     return fs.is_committed(spark, f"{clean_store(spark, data_dir)}/trips_csv")
 
@@ -333,7 +362,8 @@ def green_clean_stored(spark: SparkSession, data_dir: str) -> GreenClean:
         return GreenClean(spark.read.parquet(f"{out}/trips"), spark.read.parquet(f"{out}/lookup"),
                           spark.read.parquet(f"{out}/locations"))
     tables = TripTables(spark, data_dir)
-    result = clean_green(spark, tables.green_raw(spread=True), tables.gazetteer(), work_dir=out)
+    fit = fit_cleaning(spark, file_fits(spark, data_dir), out)
+    result = clean_green(spark, tables.green_raw(spread=True), tables.gazetteer(), work_dir=out, fit=fit)
     lookup = sinks.materialize(spark, result.lookup, f"{out}/lookup")
     sinks.sink_csv(lookup, f"{out}/lookup_csv")
     sinks.sink_csv(result.locations, f"{out}/locations_csv")
@@ -372,7 +402,7 @@ def clean_green_extended(spark: SparkSession, raw: DataFrame, gazetteer: DataFra
     else:
         checkpoint_dir(spark)
         normalized = normalized.checkpoint()
-    fitted, dictionary, stats = fit_cleaning(spark, normalized, None)
+    fitted, dictionary, stats = fit_cleaning(spark, fitting_pass(normalized), None)
     ruled = apply_row_rules(typed_rows(with_parsed_times(normalized)))
     df = cleaning.impute_with(ruled, "passenger_count", stats["passenger_count__median"])
     df = cleaning.cast_integer(df, "passenger_count")
@@ -459,7 +489,7 @@ def green_clean_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = TripTables(spark, data_dir)
     fit = stored_fit(spark, clean_store(spark, data_dir)) if green_clean_is_stored(spark, data_dir) else None
     audit = clean_audit(spark, tables.green_raw(spread=True), tables.gazetteer(), fit=fit)
-    return sinks.materialize(spark, audit, f"{dataset_store(spark, data_dir)}/green_clean_audit")
+    return sinks.materialize(spark, audit, f"{dataset_store(spark, data_dir, *GREEN_INPUTS)}/green_clean_audit")
 
 
 def green_clean_extended(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _files_below(fs, hpath) -> list:
+    found, folders = [], [hpath] if fs.exists(hpath) else []
+    while folders:
+        for status in fs.listStatus(folders.pop()):
+            if status.isDirectory():
+                folders.append(status.getPath())
+            else:
+                found.append(status)
+    return found
+
+
 def folder_version(spark: SparkSession, path: str) -> str:
     """A text that changes when a file at or below ``path`` is added, removed or rewritten.
 
@@ -29,14 +40,24 @@ def folder_version(spark: SparkSession, path: str) -> str:
     fs, hpath = _fs_path(spark, path)
     if not fs.exists(hpath):
         return ""
-    found, folders = [], [hpath]
-    while folders:
-        for status in fs.listStatus(folders.pop()):
-            if status.isDirectory():
-                folders.append(status.getPath())
-            else:
-                found.append((str(status.getPath()), status.getLen(), status.getModificationTime()))
-    return repr(sorted(found))
+    return repr(sorted((str(f.getPath()), f.getLen(), f.getModificationTime()) for f in _files_below(fs, hpath)))
+
+
+def data_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """The files that Spark reads from the table at ``path``: each URI with its length and modification time."""
+    fs, hpath = _fs_path(spark, path)
+    root = fs.makeQualified(hpath).toUri().toString()
+    files = {f.getPath().toUri().toString(): f"{f.getLen()}@{f.getModificationTime()}" for f in _files_below(fs, hpath)}
+    return {uri: version for uri, version in files.items()
+            if not any(part.startswith((".", "_")) and "=" not in part for part in uri[len(root):].split("/"))}
+
+
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below ``path``, sorted; none if it is missing."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(f.getPath().getName() for f in fs.listStatus(hpath) if f.isDirectory())
 
 
 def is_committed(spark: SparkSession, path: str) -> bool:

@@ -101,6 +101,10 @@ def assert_same_rows(spark_df, expected_pdf, columns: bool = True):
         assert _close(x, y), f"rows differ:\n{x}\n{y}"
 
 
+def close_rows(a: list[tuple], b: list[tuple]) -> bool:
+    return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+
+
 def _close(x, y) -> bool:
     if len(x) != len(y):
         return False

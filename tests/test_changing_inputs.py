@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import close_rows, rows_of
 from fareflow import schemas
 from fareflow.operators import encoding, profiling
 from fareflow.plans import green, green_profile, staged, yellow
@@ -48,6 +50,37 @@ def test_new_files_are_seen_and_unchanged_input_is_reused(spark, half_data, fres
     assert {name: job(spark, folder).count() for name, job in jobs.items()} == second
 
 
+def test_new_files_are_fitted_without_reading_the_others(spark, sf0001, tmp_path, fresh_store):
+    folder = tmp_path / "trips of 100%25"  # names that a URI writes differently
+    table = folder / "green_trip_records.parquet"
+    trips = spark.read.parquet(f"{sf0001}/green_trip_records.parquet")
+    parts = [p.coalesce(1) for p in trips.randomSplit([0.3, 0.3, 0.4], 1)]
+
+    def fitted():
+        return rows_of(green.file_fits(spark, str(folder)).toPandas())
+
+    def fitted_at_once(*which):
+        rows = parts[which[0]]
+        for i in which[1:]:
+            rows = rows.unionByName(parts[i])
+        return rows_of(green.fitting_pass(green.normalize_green(rows)).toPandas())
+
+    parts[0].write.parquet(str(table))
+    parts[1].write.mode("append").parquet(str(table))
+    assert close_rows(fitted(), fitted_at_once(0, 1))
+    old = {p: (p.read_bytes(), p.stat()) for p in table.glob("*.parquet")}
+    parts[2].write.mode("append").parquet(str(table))
+    for p, (content, stat) in old.items():  # made unreadable for this test: only a run that leaves them alone succeeds
+        p.write_bytes(bytes(len(content)))
+        os.utime(p, ns=(stat.st_atime_ns, stat.st_mtime_ns))
+        (table / f".{p.name}.crc").unlink(missing_ok=True)
+    assert close_rows(fitted(), fitted_at_once(0, 1, 2))
+    for p, (content, _stat) in old.items():
+        p.write_bytes(content)
+    next(p for p in table.glob("*.parquet") if p not in old).unlink()  # a removed file no longer counts
+    assert close_rows(fitted(), fitted_at_once(0, 1))
+
+
 def test_streams_take_all_waiting_files_at_once(spark, sf0001, tmp_path):
     trips = spark.read.parquet(f"{sf0001}/green_trip_records.parquet")
     trips.repartition(5).write.parquet(f"{tmp_path}/in")
