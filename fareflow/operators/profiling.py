@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from fareflow.functions.stats import approx_quantiles, chi_square_upper_tail, corrected_skewness
 from fareflow.operators.ranking import around_quantiles, frequency_quantiles
+from fareflow.operators.relational import repeated_hashes
 from fareflow.session import checkpoint_dir
 
 
@@ -194,9 +195,17 @@ def null_percentages(df: DataFrame) -> DataFrame:
     return _unpivot_struct(row, entries).where(F.col("__nulls") > 0).drop("__nulls")
 
 
-def duplicate_count(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """One row: rows minus distinct groups of ``keys`` (whole rows by default); nulls equal."""
+def duplicate_count(df: DataFrame, keys: list[str] | None = None, row_hash: Column | None = None) -> DataFrame:
+    """One row: rows minus distinct groups of ``keys`` (whole rows by default); nulls equal.
+
+    Rows that share their hash with no other add nothing and are not shuffled,
+    unless very many do share one.
+    """
     keys = keys or df.columns
+    row_hash, shared = repeated_hashes(df, keys, row_hash)
+    if shared is not None:
+        df = (df.select(*keys).withColumn("__hash", row_hash)
+              .join(F.broadcast(shared.select("__hash")), "__hash", "left_semi"))
     groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
     return groups.agg((F.sum("__n") - F.count(F.lit(1))).cast("long").alias("surplus_rows")) \
         .select(F.coalesce("surplus_rows", F.lit(0).cast("long")).alias("surplus_rows"))

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fareflow.session import checkpoint_dir
+
 
 def normalize_columns(df: DataFrame, renames: dict[str, str] | None = None) -> DataFrame:
     """Lower-case every name and turn spaces into ``_``, then apply ``renames``.
@@ -83,9 +85,36 @@ def consistent_totals(df: DataFrame, total: str, parts: list[str], tol: float =
     return df.filter(cond)
 
 
-def dedup_rows(df: DataFrame) -> DataFrame:
-    """One copy of each identical row; nulls compare equal."""
-    return df.distinct()
+#: Hashes that a task may hold to tell repeated rows apart: some 100 MB.
+MOST_REPEATED_HASHES = 2_000_000
+
+
+def repeated_hashes(df: DataFrame, keys: list[str], row_hash: Column | None = None) -> tuple[Column, DataFrame | None]:
+    """A hash of ``keys``, and the hashes that several rows of ``df`` share, in a column ``__hash``.
+
+    Only hashes are shuffled.  Equal rows have equal hashes, so a row whose hash is
+    not among them has no copy; the others may or may not have one.  None stands for
+    more than ``MOST_REPEATED_HASHES``: then most of what this saves is lost.
+    """
+    row_hash = F.xxhash64(*keys) if row_hash is None else row_hash
+    checkpoint_dir(df.sparkSession)
+    shared = (df.select(row_hash.alias("__hash")).groupBy("__hash").agg(F.count(F.lit(1)).alias("__n"))
+              .where(F.col("__n") > 1).checkpoint())
+    return row_hash, shared if shared.count() <= MOST_REPEATED_HASHES else None
+
+
+def dedup_rows(df: DataFrame, row_hash: Column | None = None) -> DataFrame:
+    """One copy of each identical row; nulls compare equal.
+
+    Only rows that share their hash with another are shuffled whole, unless very
+    many do.  ``df`` is read three times, so it should be a scan or stored.
+    """
+    row_hash, shared = repeated_hashes(df, df.columns, row_hash)
+    if shared is None:
+        return df.distinct()
+    hashed, shared = df.withColumn("__hash", row_hash), F.broadcast(shared.select("__hash"))
+    alone = hashed.join(shared, "__hash", "left_anti").select(*df.columns)
+    return alone.unionAll(hashed.join(shared, "__hash", "left_semi").select(*df.columns).distinct())
 
 
 def dedup_by_key(df: DataFrame, keys: list[str], order: list[str] | None = None) -> DataFrame:

@@ -198,28 +198,18 @@ def yellow_weekend_route(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Surplus copies: whole-row repeats in both feeds and re-sent yellow trips by key.
-
-    The yellow rows are grouped once by whole row; the trip-key groups are then
-    formed from those (fewer) whole-row groups, so the raw yellow rows are
-    shuffled once for both rules.
-    """
+    """Surplus copies: whole-row repeats in both feeds and re-sent yellow trips by key."""
     tables = TripTables(spark, data_dir)
     green = relational.normalize_columns(tables.green_raw())
     yellow = normalize_yellow(tables.yellow_raw())
-    whole = yellow.groupBy(*yellow.columns).agg(F.count(F.lit(1)).alias("__n"))
-    keys = whole.groupBy(*schemas.YELLOW_TRIP_KEY).agg(F.sum("__n").alias("__n"))
-
-    def surplus(groups: DataFrame, rule_table: str, rule: str) -> DataFrame:
-        return groups.agg((F.sum("__n") - F.count(F.lit(1))).alias("s")).select(
-            F.lit(rule_table).alias("table_name"), F.lit(rule).alias("rule"),
-            F.coalesce(F.col("s"), F.lit(0)).cast("long").alias("surplus_rows"))
-
-    green_surplus = profiling.duplicate_count(green).select(
-        F.lit("green_trip_records").alias("table_name"), F.lit("whole_row").alias("rule"), "surplus_rows")
-    return (green_surplus
-            .unionByName(surplus(whole, "yellow_trip_records", "whole_row"))
-            .unionByName(surplus(keys, "yellow_trip_records", "trip_key")))
+
+    def surplus(df: DataFrame, table: str, rule: str, keys: list[str] | None = None) -> DataFrame:
+        return profiling.duplicate_count(df, keys).select(
+            F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "surplus_rows")
+
+    return (surplus(green, "green_trip_records", "whole_row")
+            .unionByName(surplus(yellow, "yellow_trip_records", "whole_row"))
+            .unionByName(surplus(yellow, "yellow_trip_records", "trip_key", schemas.YELLOW_TRIP_KEY)))
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -366,3 +366,28 @@ def test_replaced_values_and_integers_keep_nulls_and_types(spark):
     out = cleaning.replace_values(out, "extra", {0.2: 0.0, 0.02: 0.0})
     assert [tuple(r) for r in out.collect()] == [(1, 0.0), (2, 0.0), (-2, 0.5), (None, None)]
     assert out.dtypes == [("n", "bigint"), ("extra", "double")]
+
+
+@pytest.mark.parametrize("most", [2_000_000, 1])
+def test_repeated_rows_are_found_by_hash_and_told_apart_by_value(spark, monkeypatch, most):
+    monkeypatch.setattr(relational, "MOST_REPEATED_HASHES", most)
+    rows = [(1, "a", 0.0), (1, "a", -0.0), (2, None, 1.0), (2, None, 1.0), (2, None, 1.0), (None, "2", 1.0),
+            (3, "b", float("nan")), (3, "b", float("nan")), (4, "c", None), (5, "c", None)]
+    df = spark.createDataFrame(rows, "k int, t string, x double").repartition(4)
+    # Hashes that collide for different rows must not merge or lose any of them.
+    for row_hash in (None, F.lit(7), F.col("k") % 2):
+        kept = relational.dedup_rows(df, row_hash)
+        assert sorted(str(r.k) for r in kept.collect()) == ["1", "2", "3", "4", "5", "None"]
+        assert profiling.duplicate_count(df, row_hash=row_hash).first().surplus_rows == 4
+    assert profiling.duplicate_count(df, ["t"]).first().surplus_rows == 5
+    assert profiling.duplicate_count(df.limit(0)).first().surplus_rows == 0
+    assert relational.dedup_rows(df.limit(0)).count() == 0
+
+
+def test_unique_rows_are_not_shuffled(spark, tmp_path):
+    spark.range(20_000).selectExpr("id", "repeat(uuid(), 4) AS wide").write.parquet(f"{tmp_path}/t")
+    df = spark.read.parquet(f"{tmp_path}/t")
+    kept = relational.dedup_rows(df.unionAll(df.where("id < 10")))
+    assert kept.count() == 20_000
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan and plan.count("Aggregate") == 1  # only rows with a shared hash are grouped
