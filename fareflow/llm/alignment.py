@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from itertools import chain
 
@@ -33,7 +34,7 @@ REMEMBERED = 300_000
 PART = 1 << 16
 #: Vectors that one task adds up.
 FAN_IN = 256
-#: Texts whose pairs are looked up together.
+#: Texts that are encoded, and whose pairs are looked up, together.
 TEXTS = 1000
 #: A pair is one number: the first token's id times this, plus the second's.
 SHIFT = 1 << 24
@@ -285,13 +286,29 @@ def link_totals(links: DataFrame, table: DataFrame, parts: int) -> DataFrame:
     return found.groupBy("row").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Inside, Python tasks planned by ``spark`` get at most ``rows`` rows at a time.
+
+    Spark and Python both hold a batch of whole texts, beside the encoders.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = int(spark.conf.get(name))
+    spark.conf.set(name, min(before, rows) if before > 0 else rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def aligned_tokens(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
     """Each text's alignment in numbers: ``doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256``.
 
     A link is a place where a token of either kind ends; its count is the number of links of
     the same two tokens in all texts.  Rows without ``doc_id`` and repeated rows count like others.
     """
-    links = stored(align_texts(docs, byte_path, piece_path))
+    with small_batches(docs.sparkSession, TEXTS):
+        links = stored(align_texts(docs, byte_path, piece_path))
     totals = link_totals(links, *pair_counts(links))
     return links.drop("pairs", "times").join(totals, "row", "left").select(
         "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"),
