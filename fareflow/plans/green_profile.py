@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fareflow import schemas
 from fareflow.functions.time import parse_time, year_month
 from fareflow.operators import chart_data, cleaning, locations, profiling, relational
+from fareflow.operators.joins import lookup_join
 from fareflow.operators.ranking import frequency_quantiles
 from fareflow.plans.green import (GREEN_CLEAN_CTES, green_clean, green_location_dimension_stored, normalize_green,
                                   typed_rows, with_parsed_times)
@@ -162,10 +163,13 @@ def passenger_payment_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def green_late_rows(spark: SparkSession, data_dir: str, month: str = "2018-08") -> DataFrame:
     """Trips picked up outside the file's month, with the trips and the share of all trips that their month has."""
     typed = typed_green(spark, data_dir).withColumn("pickup_month", year_month("pickup_datetime"))
-    months = typed.groupBy("pickup_month").agg(F.count("*").alias("month_trips"))
+    checkpoint_dir(spark)
+    months = typed.groupBy("pickup_month").agg(F.count("*").alias("month_trips")).checkpoint()
     total = months.agg(F.sum("month_trips")).first()[0]
-    late = months.where(F.col("pickup_month") != month).withColumn("month_share", F.col("month_trips") / F.lit(total or 1))
-    return typed.join(late, "pickup_month").select(*schemas.GREEN_COLUMNS, "pickup_month", "month_trips", "month_share")
+    shares = months.withColumn("month_share", F.col("month_trips") / F.lit(total or 1))
+    # Most trips share one month: a join that shuffles them by month would put them in one task.
+    late = lookup_join(typed.where(F.col("pickup_month") != month), shares, "pickup_month", how="inner")
+    return late.select(*schemas.GREEN_COLUMNS, "pickup_month", "month_trips", "month_share")
 
 
 def trip_contingency_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -142,6 +142,17 @@ def test_late_rows_carry_the_weight_of_their_month(spark, tmp_path):
     assert rows[0].pickup_datetime == dt.datetime(2018, 7, 31, 20)
 
 
+def test_late_rows_are_not_gathered_by_month(spark, tmp_path):
+    folder = green_rows(spark, tmp_path, [trip(lpep_pickup_datetime=f"2018-0{7 + i % 2}-05 10:00:00") for i in range(20)])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables of any size
+    try:
+        late = green_profile.green_late_rows(spark, folder)
+        assert {(r.pickup_month, r.month_trips, r.month_share) for r in late.collect()} == {("2018-07", 10, 0.5)}
+        assert "Exchange hashpartitioning" not in late._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_clean_profile_agrees_with_the_raw_summaries(spark, sf0001):
     rows = green_profile.green_clean_profile(spark, sf0001).collect()
     raw = {r.column_name: r for r in rows if r.stage == "raw"}
