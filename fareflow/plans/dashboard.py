@@ -48,7 +48,7 @@ def trip_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distance_fare_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scatter(staged_trips(spark, data_dir))
+    return scatter(staged_trips(spark, data_dir, csv=False))
 
 
 def pickups_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from conftest import close_rows, rows_of
 from fareflow import schemas
 from fareflow.operators import encoding, profiling
-from fareflow.plans import green, green_profile, staged, yellow
+from fareflow.plans import dashboard, green, green_profile, staged, yellow
+from fareflow.sources import fs
 from fareflow.streaming import trips as streams
 
 
@@ -162,3 +163,19 @@ def test_clean_profile_agrees_with_the_raw_summaries(spark, sf0001):
     clean = [r for r in rows if r.stage == "clean"]
     assert len({r.nulls + r["count"] for r in clean}) == 1
     assert sum(r.nulls for r in clean) < sum(r.nulls for r in raw.values())
+
+
+def exports(spark, store):
+    """The CSV folders of every dataset in ``store``."""
+    return {f"{part}/{name}" for data in fs.folders(spark, store) for part in fs.folders(spark, f"{store}/{data}")
+            for name in fs.folders(spark, f"{store}/{data}/{part}") if name.endswith("_csv")}
+
+
+@pytest.mark.parametrize("chart", [dashboard.distance_fare_scatter])
+def test_charts_stage_trips_without_csv_exports(spark, sf0001, fresh_store, chart):
+    drawn = rows_of(chart(spark, sf0001).toPandas())
+    assert drawn and exports(spark, fresh_store) == set()
+    files = staged.staged_trips(spark, sf0001, csv=False).inputFiles()
+    assert staged.staged_trips(spark, sf0001).inputFiles() == files  # exported later from the same stored trips
+    assert exports(spark, fresh_store) == {f"staged/stage{s}_csv" for s in ("1_lookup", "1_trips", "2_trips")}
+    assert rows_of(chart(spark, sf0001).toPandas()) == drawn
