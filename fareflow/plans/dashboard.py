@@ -44,7 +44,7 @@ def fare_by_payment_code_of(trips: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs (spark, data_dir)
 
 def trip_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return histograms(staged_trips(spark, data_dir))
+    return histograms(staged_trips(spark, data_dir, csv=False))
 
 
 def distance_fare_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,20 +52,20 @@ def distance_fare_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pickups_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pickups_per_hour_of(staged_trips(spark, data_dir))
+    return pickups_per_hour_of(staged_trips(spark, data_dir, csv=False))
 
 
 def payment_code_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return payment_distribution(staged_trips(spark, data_dir))
+    return payment_distribution(staged_trips(spark, data_dir, csv=False))
 
 
 def fare_by_payment_code(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fare_by_payment_code_of(staged_trips(spark, data_dir))
+    return fare_by_payment_code_of(staged_trips(spark, data_dir, csv=False))
 
 
 def dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every dashboard table; returns ``(table_name, rows, path)`` for each."""
-    trips = staged_trips(spark, data_dir)
+    trips = staged_trips(spark, data_dir, csv=False)
     out = f"{dataset_store(spark, data_dir)}/dashboard"
     tables = {
         "trip_histograms": histograms(trips),

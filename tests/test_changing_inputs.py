@@ -171,7 +171,7 @@ def exports(spark, store):
             for name in fs.folders(spark, f"{store}/{data}/{part}") if name.endswith("_csv")}
 
 
-@pytest.mark.parametrize("chart", [dashboard.distance_fare_scatter])
+@pytest.mark.parametrize("chart", [dashboard.distance_fare_scatter, dashboard.trip_histograms])
 def test_charts_stage_trips_without_csv_exports(spark, sf0001, fresh_store, chart):
     drawn = rows_of(chart(spark, sf0001).toPandas())
     assert drawn and exports(spark, fresh_store) == set()
