@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from conftest import close_rows, rows_of
 from fareflow import schemas
 from fareflow.operators import encoding, profiling
-from fareflow.plans import dashboard, green, green_profile, staged, yellow
+from fareflow.plans import dashboard, green, green_profile, green_questions, staged, yellow
 from fareflow.sources import fs
 from fareflow.streaming import trips as streams
 
@@ -179,3 +179,11 @@ def test_charts_stage_trips_without_csv_exports(spark, sf0001, fresh_store, char
     assert staged.staged_trips(spark, sf0001).inputFiles() == files  # exported later from the same stored trips
     assert exports(spark, fresh_store) == {f"staged/stage{s}_csv" for s in ("1_lookup", "1_trips", "2_trips")}
     assert rows_of(chart(spark, sf0001).toPandas()) == drawn
+
+
+@pytest.mark.parametrize("job", [green_questions.green_decoded_trips])
+def test_clean_trips_are_read_without_csv_exports(spark, sf0001, fresh_store, job):
+    assert job(spark, sf0001).count() and exports(spark, fresh_store) == set()
+    files = green.green_clean_tables(spark, sf0001).trips.inputFiles()
+    assert green.green_clean(spark, sf0001).inputFiles() == files  # exported later from the same stored trips
+    assert exports(spark, fresh_store) == {f"green_clean/{t}_csv" for t in ("lookup", "locations", "trips")}
