@@ -15,8 +15,8 @@ from fareflow.functions.time import parse_time, year_month
 from fareflow.operators import chart_data, cleaning, locations, profiling, relational
 from fareflow.operators.joins import lookup_join
 from fareflow.operators.ranking import frequency_quantiles
-from fareflow.plans.green import (GREEN_CLEAN_CTES, green_clean, green_location_dimension_stored, normalize_green,
-                                  typed_rows, with_parsed_times)
+from fareflow.plans.green import (GREEN_CLEAN_CTES, green_clean_tables, green_location_dimension_stored,
+                                  normalize_green, typed_rows, with_parsed_times)
 from fareflow.session import checkpoint_dir, dataset_store
 from fareflow.sources import sinks
 from fareflow.sources.readers import TripTables
@@ -132,7 +132,7 @@ def typed_green(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def green_clean_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, summary and skewness of every numeric column, raw and clean: what the cleaning achieved."""
-    stages = {"raw": raw_green(spark, data_dir), "clean": green_clean(spark, data_dir)}
+    stages = {"raw": raw_green(spark, data_dir), "clean": green_clean_tables(spark, data_dir).trips}
     raw, clean = (profiling.numeric_profile(df, schemas.GREEN_DOUBLES).withColumn("stage", F.lit(stage))
                   for stage, df in stages.items())
     return raw.unionByName(clean).select("column_name", "stage", "nulls", "count", "mean", "stddev", "min", "q25", "q50",
