@@ -181,7 +181,8 @@ def test_charts_stage_trips_without_csv_exports(spark, sf0001, fresh_store, char
     assert rows_of(chart(spark, sf0001).toPandas()) == drawn
 
 
-@pytest.mark.parametrize("job", [green_questions.green_decoded_trips, green_profile.green_clean_profile])
+@pytest.mark.parametrize("job", [green_questions.green_decoded_trips, green_profile.green_clean_profile,
+                                 green_questions.green_bottom_tip_location, green.green_standardized])
 def test_clean_trips_are_read_without_csv_exports(spark, sf0001, fresh_store, job):
     assert job(spark, sf0001).count() and exports(spark, fresh_store) == set()
     files = green.green_clean_tables(spark, sf0001).trips.inputFiles()
